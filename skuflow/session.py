@@ -19,6 +19,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Heap of a local-mode session, which hosts driver and executors in one JVM.
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(master: str = "local[*]", app_name: str = "skuflow",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
@@ -27,6 +31,9 @@ def build_session(master: str = "local[*]", app_name: str = "skuflow",
     the cluster configuration; locally a scratch folder is used when it is unset.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        # Local mode runs every task inside the driver JVM, so it gets the memory.
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

@@ -51,14 +51,41 @@ def normalise(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def compare(spark_cols, spark_rows, sql_cols, sql_rows, digits: int = 9) -> str | None:
-    """None when equal as multisets (column names compared case-sensitively), else a short report."""
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, float(f"{v:.6g}")))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def compare(spark_cols, spark_rows, sql_cols, sql_rows, digits: int = 9, rel: float = 1e-9) -> str | None:
+    """None when equal as multisets (column names compared case-sensitively), else a short report.
+
+    Rows are matched exactly after rounding doubles to ``digits`` significant
+    digits; rows left over are then paired in sorted order and compared with a
+    relative tolerance, so values on a rounding boundary still match.
+    """
     if list(spark_cols) != list(sql_cols):
         return f"columns differ: {list(spark_cols)} vs {list(sql_cols)}"
     a, b = normalise(spark_rows, digits), normalise(sql_rows, digits)
     if a == b:
         return None
-    only_a = list((a - b).items())[:5]
-    only_b = list((b - a).items())[:5]
+    raw_a = sorted((tuple(_norm(v, 17) for v in r) for r in spark_rows), key=_sort_key)
+    raw_b = sorted((tuple(_norm(v, 17) for v in r) for r in sql_rows), key=_sort_key)
+    if len(raw_a) == len(raw_b) and all(
+            len(x) == len(y) and all(_close(u, v, rel) for u, v in zip(x, y)) for x, y in zip(raw_a, raw_b)):
+        return None
+    rest_a, rest_b = list((a - b).elements()), list((b - a).elements())
     return (f"{sum(a.values())} vs {sum(b.values())} rows; "
-            f"only in Spark: {only_a}; only in SQL: {only_b}")
+            f"only in Spark: {rest_a[:5]}; only in SQL: {rest_b[:5]}")
