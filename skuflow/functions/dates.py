@@ -15,6 +15,17 @@ ORDER_DATE_PATTERN = "d-MMM-yy"
 FIRST_YEAR_OF_LAST_CENTURY = 2069
 
 
+def _parsed(c: Column) -> Column:
+    parsed = F.try_to_date(c, ORDER_DATE_PATTERN)
+    return F.when(F.year(parsed) >= FIRST_YEAR_OF_LAST_CENTURY, F.add_months(parsed, -1200)).otherwise(parsed)
+
+
+def order_date_is_valid(col: Column | str) -> Column:
+    """True when the text is null or names a real date in the export format."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNull() | _parsed(c).isNotNull()
+
+
 def parse_order_date(col: Column | str, input_type=None) -> Column:
     """Parse export date text into a date; any text that is not a real date fails the job.
 
@@ -24,8 +35,7 @@ def parse_order_date(col: Column | str, input_type=None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(input_type, DateType):
         return c
-    parsed = F.try_to_date(c, ORDER_DATE_PATTERN)
-    parsed = F.when(F.year(parsed) >= FIRST_YEAR_OF_LAST_CENTURY, F.add_months(parsed, -1200)).otherwise(parsed)
+    parsed = _parsed(c)
     failure = F.raise_error(F.concat(F.lit("unparseable order_date: '"), c, F.lit("'")))
     return F.when(c.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 

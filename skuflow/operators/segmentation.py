@@ -49,7 +49,12 @@ def revenue_with_inventory_cents(sales: DataFrame, inventory: DataFrame, distinc
     (0 when unsold). Each inventory row appears once, so a SKU stocked k times
     appears k times. With ``distinct_skus`` each stocked SKU counts once.
     """
-    rev = revenue_cents(sales).select(F.col("sku_id").alias("sold_sku_id"), "revenue_cents")
+    return join_revenue(revenue_cents(sales), inventory, distinct_skus)
+
+
+def join_revenue(revenue: DataFrame, inventory: DataFrame, distinct_skus: bool = False) -> DataFrame:
+    """``revenue_with_inventory_cents`` from per-SKU totals (sku_id, revenue_cents)."""
+    rev = revenue.select(F.col("sku_id").alias("sold_sku_id"), "revenue_cents")
     inv = inventory.select("sku_id")
     if distinct_skus:
         inv = inv.where(F.col("sku_id").isNotNull()).distinct()
@@ -103,7 +108,13 @@ def abc_classification(sales: DataFrame, inventory: DataFrame, a: float = 0.8, b
 
     Columns: sku_id, revenue_per_id, cumulative_percentage, abc_category.
     """
-    shares = _shares(revenue_with_inventory_cents(sales, inventory, distinct_skus), buckets)
+    return abc_from_revenue(revenue_cents(sales), inventory, a, b, distinct_skus, buckets)
+
+
+def abc_from_revenue(revenue: DataFrame, inventory: DataFrame, a: float = 0.8, b: float = 0.95,
+                     distinct_skus: bool = False, buckets: int = 64) -> DataFrame:
+    """``abc_classification`` from per-SKU totals (sku_id, revenue_cents)."""
+    shares = _shares(join_revenue(revenue, inventory, distinct_skus), buckets)
     return shares.select(
         "sku_id",
         F.col("revenue_cents").cast("double").alias("revenue_per_id"),
@@ -135,7 +146,12 @@ def xyz_label(sd: str = "sales_variability", low: float = 10.0, high: float = 20
 
 def xyz_classification(sales: DataFrame, low: float = 10.0, high: float = 20.0) -> DataFrame:
     """Variability class per sold SKU: sku_id, sales_variability, xyz_category."""
-    return (sales_variability(weekly_sku_sales(sales))
+    return xyz_from_weekly(weekly_sku_sales(sales), low, high)
+
+
+def xyz_from_weekly(weekly: DataFrame, low: float = 10.0, high: float = 20.0) -> DataFrame:
+    """``xyz_classification`` from weekly totals (sku_id, week_start, weekly_sales_per_id)."""
+    return (sales_variability(weekly)
             .select("sku_id", "sales_variability", xyz_label(low=low, high=high).alias("xyz_category")))
 
 
@@ -144,8 +160,14 @@ def abc_xyz(sales: DataFrame, inventory: DataFrame, distinct_skus: bool = False)
 
     Rows for SKUs not stocked or never sold drop out; a SKU stocked k times appears k times.
     """
-    abc = abc_classification(sales, inventory, distinct_skus=distinct_skus).where(F.col("sku_id").isNotNull())
-    xyz = xyz_classification(sales).select("sku_id", "xyz_category")
+    return abc_xyz_from_totals(revenue_cents(sales), weekly_sku_sales(sales), inventory, distinct_skus)
+
+
+def abc_xyz_from_totals(revenue: DataFrame, weekly: DataFrame, inventory: DataFrame,
+                        distinct_skus: bool = False) -> DataFrame:
+    """``abc_xyz`` from per-SKU revenue totals and per-SKU weekly quantities."""
+    abc = abc_from_revenue(revenue, inventory, distinct_skus=distinct_skus).where(F.col("sku_id").isNotNull())
+    xyz = xyz_from_weekly(weekly).select("sku_id", "xyz_category")
     return abc.join(xyz, "sku_id", "inner").select("sku_id", "abc_category", "xyz_category")
 
 
