@@ -74,8 +74,9 @@ def load_batches(order_lines: DataFrame, table: str, ledger: str) -> int:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(table))
         loaded = loadable.select("source_file", "first_exported_at").persist()
-        loaded.write.mode("append").parquet(ledger)
+        # Count before the ledger write: writing a path refreshes cached plans that read it.
         n_loaded = loaded.count()
+        loaded.write.mode("append").parquet(ledger)
         loaded.unpersist()
     finally:
         pending.unpersist()

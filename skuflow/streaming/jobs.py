@@ -33,9 +33,14 @@ VERSION = "batch_id"
 
 
 def export_stream(spark: SparkSession, folder: str, pattern: str = "order_lines*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the sales export files (matching ``pattern``) that land in ``folder``."""
+                  max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Stream the sales export files (matching ``pattern``) that land in ``folder``.
+
+    With ``recursive`` files in sub-folders count too (landing zones nested by date).
+    """
     reader = spark.readStream.schema(schemas.ORDER_LINES).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
