@@ -10,7 +10,6 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from .. import schemas
 from ..functions.dates import parse_order_date
@@ -93,12 +92,3 @@ def clean_sales(order_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         raise ValueError(f"sales export lacks columns {missing}")
     cols = [F.col(c) for c in keep] + [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SALES.fields]
     return df.select(cols)
-
-
-def sales_from_export(order_lines: DataFrame) -> DataFrame:
-    """The sales rows the analytics read: every export line with a parsed order date."""
-    return clean_sales(order_lines)
-
-
-def is_date(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, DateType)
