@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import week_start
+from ..session import cut_lineage
 from .ordering import descending_running_total
 
 #: Revenue in cents: a line's revenue as an exact decimal.
@@ -73,7 +74,9 @@ def revenue_with_inventory(sales: DataFrame, inventory: DataFrame, distinct_skus
 
 
 def _shares(joined_cents: DataFrame, buckets: int = 64) -> DataFrame:
-    ranked = descending_running_total(joined_cents, "revenue_cents", "_running", "_total", buckets=buckets)
+    # One row per inventory row or sold SKU; the ranking reads it three times.
+    ranked = descending_running_total(cut_lineage(joined_cents), "revenue_cents", "_running", "_total",
+                                      buckets=buckets)
     return ranked.withColumn(
         "cumulative_percentage",
         F.try_divide(F.col("_running").cast("double"), F.col("_total").cast("double")))
@@ -155,12 +158,27 @@ def xyz_from_weekly(weekly: DataFrame, low: float = 10.0, high: float = 20.0) ->
             .select("sku_id", "sales_variability", xyz_label(low=low, high=high).alias("xyz_category")))
 
 
+def sku_week_totals(sales: DataFrame) -> DataFrame:
+    """Quantity and revenue (in cents) per SKU and Monday-start week, from one pass over the lines.
+
+    Bounded by SKUs x weeks, however many lines there are; both ABC (revenue per
+    SKU) and XYZ (weekly quantities) are derived from it.
+    """
+    return (sales.groupBy("sku_id", week_start("order_date").alias("week_start"))
+            .agg(F.sum("order_quantity").alias("weekly_sales_per_id"),
+                 F.sum(F.col("revenue").cast(CENTS)).cast(CENT_SUMS).alias("revenue_cents")))
+
+
 def abc_xyz(sales: DataFrame, inventory: DataFrame, distinct_skus: bool = False) -> DataFrame:
     """Both classes per classified inventory row: sku_id, abc_category, xyz_category.
 
-    Rows for SKUs not stocked or never sold drop out; a SKU stocked k times appears k times.
+    Rows for SKUs not stocked or never sold drop out; a SKU stocked k times
+    appears k times. The sales lines are read once, into ``sku_week_totals``.
     """
-    return abc_xyz_from_totals(revenue_cents(sales), weekly_sku_sales(sales), inventory, distinct_skus)
+    totals = cut_lineage(sku_week_totals(sales))
+    revenue = totals.groupBy("sku_id").agg(F.sum("revenue_cents").cast(CENT_SUMS).alias("revenue_cents"))
+    weekly = totals.select("sku_id", "week_start", "weekly_sales_per_id")
+    return abc_xyz_from_totals(revenue, weekly, inventory, distinct_skus)
 
 
 def abc_xyz_from_totals(revenue: DataFrame, weekly: DataFrame, inventory: DataFrame,

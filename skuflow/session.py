@@ -76,3 +76,14 @@ def run_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+
+    Used for small intermediate tables that several branches of a plan read, so
+    the input they come from is scanned once; a lost executor re-reads the
+    checkpoint instead of recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
