@@ -151,21 +151,22 @@ def impute_zero_demand(rows: DataFrame) -> DataFrame:
 
 
 def imputed_period_demand(rows: DataFrame, grain: Grain | str) -> DataFrame:
-    """Per series and period, the quantity sum after zero imputation, without touching single lines again.
+    """Per series and period, the quantity sum after zero imputation, without joining lines back.
 
-    Sum of imputed quantities = sum of quantities + series mean x number of zeros,
-    so lines are reduced per (series, period) and per series by partial
-    aggregation, and only those aggregates are joined.
+    Sum of imputed quantities = sum of quantities + series mean x number of zeros.
+    Lines are reduced per (series, period) by partial aggregation; the series
+    mean is a window over those rows (at most one per period), partitioned by
+    the series key that the lag window needs next, so no extra shuffle follows.
     """
     g = grain_of(grain)
     keyed = rows.where(F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull())
     q = F.col("order_quantity")
     per_period = keyed.groupBy(*SERIES, *g.periods).agg(
         F.sum(q).alias("_sum"), F.count(q).alias("_n"), F.count(F.when(q == 0, 1)).alias("_zeros"))
-    means = per_period.groupBy(*SERIES).agg((F.sum("_sum") / F.sum("_n")).alias("_mean"))
-    joined = per_period.join(means, list(SERIES), "left")
-    total = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.when(F.col("_zeros") > 0, F.col("_mean") * F.col("_zeros")).otherwise(0.0)
-    return joined.select(*SERIES, *g.periods, total.alias("order_quantity"))
+    series = Window.partitionBy(*SERIES)
+    mean = F.sum("_sum").over(series) / F.sum("_n").over(series)
+    total = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.when(F.col("_zeros") > 0, mean * F.col("_zeros")).otherwise(0.0)
+    return per_period.select(*SERIES, *g.periods, total.alias("order_quantity"))
 
 
 def validate_target(period: str, year: int, month: int, week: int | None) -> None:

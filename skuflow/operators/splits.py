@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .features import Grain, grain_of
 from .ordering import global_row_number
 
@@ -28,7 +29,12 @@ def train_size(n: int, train_fraction: float = 0.75) -> int:
 
 
 def ordered_split(features: DataFrame, grain: Grain | str, train_fraction: float = 0.75) -> DataFrame:
-    """Adds ``position`` and ``split``: the first ``floor(0.75 n)`` positions are 'train', the rest 'test'."""
+    """Adds ``position`` and ``split``: the first ``floor(0.75 n)`` positions are 'train', the rest 'test'.
+
+    The feature rows are materialised once, since the count and the three
+    branches of the numbering all read them.
+    """
+    features = cut_lineage(features)
     positioned = ordered_positions(features, grain)
     cut = train_size(features.count(), train_fraction)
     return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test"))

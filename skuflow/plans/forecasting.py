@@ -78,8 +78,7 @@ def forecast(spark: SparkSession, data_dir: str, period: str, year: int, month:
 
 def ordered_rows(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     """Feature rows of a grain with their ordered position and train/test split, persisted."""
-    rows = features_for(spark, data_dir, grain).persist(StorageLevel.MEMORY_AND_DISK)
-    return splits.ordered_split(rows, grain).persist(StorageLevel.MEMORY_AND_DISK)
+    return splits.ordered_split(features_for(spark, data_dir, grain), grain).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _fit(spark: SparkSession, data_dir: str, grain: str, estimator) -> DataFrame:

@@ -21,7 +21,7 @@ def incremental_sales_load(spark: SparkSession, data_dir: str, table: str | None
     table = table or f"{base}/sales"
     ledger = ledger or f"{base}/loaded_batches"
     load_batches(tables.order_lines(spark, data_dir), table, ledger)
-    return read_batch_table(spark, table)
+    return read_batch_table(spark, table, ledger)
 
 
 #: The sales table after every batch is loaded: each export line with its batch.

@@ -1,38 +1,43 @@
 """Exactly-once loading of export batches (one source file each) into a sales table.
 
-The table is partitioned by ``source_file``; a ledger table records each
-loaded batch. A run:
+The table folder holds one ``load_id=...`` folder per run; a ledger records,
+for every loaded batch, the load that holds it. The ledger is the commit log:
+readers take only the loads it lists. A run:
 
 1. summarises the export per batch in one aggregation: its earliest export
-   time and whether any of its dates fails to parse;
-2. drops batches already in the ledger (an anti-join);
-3. loads every pending batch that comes before the first failing one (in
-   order of earliest export time), in one write that replaces exactly those
-   batches' partitions (dynamic partition overwrite);
-4. appends the loaded batch names to the ledger, then raises if a failing
-   batch stopped the run.
-
-A stop at any point leaves either no trace of the write or partitions the
-ledger does not list yet; the next run rewrites those same partitions, so any
-number of stops and restarts gives the table of one uninterrupted run. All
-steps are Spark jobs over the export; only the failing batch's name and export
-time reach the driver.
+   time and whether any of its order dates fails to parse;
+2. drops batches the ledger already lists (an anti-join);
+3. writes every pending batch that comes before the first failing one (in
+   order of earliest export time) into a new load folder, in one job;
+4. appends those batches to the ledger as one file, which commits the load;
+   then raises if a failing batch stopped the run.
+
+A stop before step 4 leaves a load folder no ledger row points to; readers
+ignore it and the next run loads those batches again. So any number of stops
+and restarts gives the table of one uninterrupted run, and each load is
+visible whole or not at all. All steps are Spark jobs over the export; only the
+failing batch's name and export time reach the driver.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
 from ..functions.dates import order_date_is_valid
 from ..operators.cleaning import clean_sales
 
-LEDGER_SCHEMA = "source_file string, first_exported_at timestamp"
+LEDGER_SCHEMA = "source_file string, first_exported_at timestamp, load_id string"
+LOAD = "load_id"
 
 
-def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """The batches loaded so far, with their earliest export time and load; empty before the first load."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
     except AnalysisException:
@@ -57,8 +62,9 @@ def load_batches(order_lines: DataFrame, table: str, ledger: str) -> int:
     loading every pending batch before it.
     """
     spark = order_lines.sparkSession
-    summary = batch_summary(order_lines)
-    pending = summary.join(_read_ledger(spark, ledger).select("source_file"), "source_file", "left_anti").persist()
+    pending = (batch_summary(order_lines)
+               .join(read_ledger(spark, ledger).select("source_file"), "source_file", "left_anti")
+               .persist())
     try:
         bad = (pending.where(F.col("_all_valid") == 0)
                .orderBy("first_exported_at", "source_file").limit(1).collect())
@@ -69,15 +75,16 @@ def load_batches(order_lines: DataFrame, table: str, ledger: str) -> int:
                 (F.col("first_exported_at") == F.lit(first["first_exported_at"]))
                 & (F.col("source_file") < F.lit(first["source_file"])))
             loadable = pending.where(before)
-        names = loadable.select("source_file")
-        rows = clean_sales(order_lines.join(names, "source_file", "left_semi"), keep=("source_file",))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(table))
-        loaded = loadable.select("source_file", "first_exported_at").persist()
+        load_id = uuid.uuid4().hex
+        entries = loadable.select("source_file", "first_exported_at", F.lit(load_id).alias(LOAD)).persist()
         # Count before the ledger write: writing a path refreshes cached plans that read it.
-        n_loaded = loaded.count()
-        loaded.write.mode("append").parquet(ledger)
-        loaded.unpersist()
+        n_loaded = entries.count()
+        if n_loaded:
+            rows = clean_sales(order_lines.join(entries.select("source_file"), "source_file", "left_semi"),
+                               keep=("source_file",))
+            rows.write.mode("error").parquet(f"{table}/{LOAD}={load_id}")
+            entries.coalesce(1).write.mode("append").parquet(ledger)
+        entries.unpersist()
     finally:
         pending.unpersist()
     if bad:
@@ -86,6 +93,13 @@ def load_batches(order_lines: DataFrame, table: str, ledger: str) -> int:
     return n_loaded
 
 
-def read_batch_table(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded sales rows with their batch, in ``BATCH_SALES`` column order."""
-    return spark.read.schema(schemas.BATCH_SALES).parquet(table).select(*[f.name for f in schemas.BATCH_SALES.fields])
+def read_batch_table(spark: SparkSession, table: str, ledger: str) -> DataFrame:
+    """The committed sales rows with their batch, in ``BATCH_SALES`` column order."""
+    columns = [f.name for f in schemas.BATCH_SALES.fields]
+    committed = read_ledger(spark, ledger).select(LOAD).distinct()
+    with_load = StructType(list(schemas.BATCH_SALES.fields) + [StructField(LOAD, StringType(), True)])
+    try:
+        loads = spark.read.schema(with_load).option("basePath", table).parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.BATCH_SALES)
+    return loads.join(committed, LOAD, "left_semi").select(*columns)

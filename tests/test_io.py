@@ -47,11 +47,12 @@ def test_batches_load_once_across_restarts(spark, scratch):
     assert load_batches(export.where(F.col("source_file") == "b/1.csv"), table, ledger) == 1
     assert load_batches(export, table, ledger) == 2
     assert load_batches(export, table, ledger) == 0
-    # A stop after the data write but before the ledger write: the batch is written again, not twice.
-    assert load_batches(export, table, f"{scratch}/lost-ledger") == 3
-    out = read_batch_table(spark, table)
+    # A run that stopped after writing its rows but before committing them to the ledger.
+    clean_sales(export, keep=("source_file",)).write.parquet(f"{table}/load_id=stopped-run")
+    out = read_batch_table(spark, table, ledger)
     assert out.count() == 4
     assert sorted(r.source_file for r in out.collect()) == ["b/1.csv", "b/1.csv", "b/2.csv", "b/3.csv"]
+    assert out.columns == [f.name for f in schemas.BATCH_SALES.fields]
 
 
 def test_bad_batch_stops_after_earlier_batches(spark, scratch):
@@ -59,7 +60,7 @@ def test_bad_batch_stops_after_earlier_batches(spark, scratch):
     export = _export(spark, GOOD + [("b/9.csv", 3, "31-Feb-21", "0003AC", 1.0), ("b/9.csv", 3, "5-Jan-21", "x", 1.0)])
     with pytest.raises(BatchLoadError):
         load_batches(export, table, ledger)
-    loaded = {r.source_file for r in read_batch_table(spark, table).collect()}
+    loaded = {r.source_file for r in read_batch_table(spark, table, ledger).collect()}
     assert loaded == {"b/1.csv", "b/2.csv"}
 
 
