@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 
 from pyspark import StorageLevel
@@ -24,7 +26,7 @@ from .. import schemas
 from ..operators import features as feat
 from ..operators import models as M
 from ..operators import search, splits
-from ..session import run_path
+from ..session import run_path, shared_dir, table_path
 from ..sources.sinks import append_load, write_csv
 from .common import inventory, sales
 from .features import TARGET, features_for
@@ -119,27 +121,62 @@ def fold_vectors(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     return encoder.transform(folded).select(M.FEATURES, M.LABEL, "fold").persist(StorageLevel.MEMORY_AND_DISK)
 
 
+_PRESETS = {
+    "weekly": (M.FOREST_WEEKLY, M.BOOSTING_WEEKLY, search.FOREST_GRID_WEEKLY, search.BOOSTING_GRID_WEEKLY),
+    "monthly": (M.FOREST_MONTHLY, M.BOOSTING_MONTHLY, search.FOREST_GRID_MONTHLY, search.BOOSTING_GRID_MONTHLY),
+}
+
+
+def input_version(spark: SparkSession, data_dir: str, names=("order_lines",)) -> list:
+    """Path, size and modification time of each input file, as a version of the inputs (metadata only)."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
+    return sorted((r.path, r.length, str(r.modificationTime))
+                  for r in files.select("path", "length", "modificationTime").collect())
+
+
+def stored_search(spark: SparkSession, data_dir: str, grain: str, kind: str, grid: dict, run) -> DataFrame:
+    """A search result, stored under the shared folder and reused while inputs and settings are unchanged.
+
+    The key is the inputs' version, the grain, the kind of search and its grid;
+    the backtests and the model summary repeat the searches, and a search costs
+    many model fits.
+    """
+    key = json.dumps([input_version(spark, data_dir), grain, kind, grid], sort_keys=True, default=str)
+    path = f"{shared_dir(spark)}/skuflow/searches/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        pass
+    run(fold_vectors(spark, data_dir, grain)).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def forest_search(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    grid = _PRESETS[grain][2]
+    return stored_search(spark, data_dir, grain, "forest_grid", grid,
+                         lambda vectors: search.forest_grid_search(spark, vectors, grid))
+
+
+def boosting_search(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    grid = _PRESETS[grain][3]
+    return stored_search(spark, data_dir, grain, "boosting_random_50", grid,
+                         lambda vectors: search.boosting_random_search(spark, vectors, grid))
+
+
 def grid_search_forest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.forest_grid_search(spark, fold_vectors(spark, data_dir, "weekly"), search.FOREST_GRID_WEEKLY)
+    return forest_search(spark, data_dir, "weekly")
 
 
 def grid_search_forest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.forest_grid_search(spark, fold_vectors(spark, data_dir, "monthly"), search.FOREST_GRID_MONTHLY)
+    return forest_search(spark, data_dir, "monthly")
 
 
 def random_search_boosting_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.boosting_random_search(spark, fold_vectors(spark, data_dir, "weekly"), search.BOOSTING_GRID_WEEKLY)
+    return boosting_search(spark, data_dir, "weekly")
 
 
 def random_search_boosting_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.boosting_random_search(spark, fold_vectors(spark, data_dir, "monthly"),
-                                         search.BOOSTING_GRID_MONTHLY)
-
-
-_PRESETS = {
-    "weekly": (M.FOREST_WEEKLY, M.BOOSTING_WEEKLY, search.FOREST_GRID_WEEKLY, search.BOOSTING_GRID_WEEKLY),
-    "monthly": (M.FOREST_MONTHLY, M.BOOSTING_MONTHLY, search.FOREST_GRID_MONTHLY, search.BOOSTING_GRID_MONTHLY),
-}
+    return boosting_search(spark, data_dir, "monthly")
 
 
 def best_setting(results: DataFrame) -> dict:
@@ -153,17 +190,15 @@ def backtest(spark: SparkSession, data_dir: str, grain: str, report: str | None
     The best searched settings are logged and written next to the run (``report``
     folder); the final fits use the presets, as the original backtest does.
     """
-    forest_preset, boosting_preset, forest_grid, boosting_grid = _PRESETS[grain]
-    vectors = fold_vectors(spark, data_dir, grain)
-    best_forest = best_setting(search.forest_grid_search(spark, vectors, forest_grid))
-    best_boosting = best_setting(search.boosting_random_search(spark, vectors, boosting_grid))
+    forest_preset, boosting_preset = _PRESETS[grain][:2]
+    best_forest = best_setting(forest_search(spark, data_dir, grain))
+    best_boosting = best_setting(boosting_search(spark, data_dir, grain))
     log.info("best %s forest setting: %s; best boosting setting: %s", grain, best_forest, best_boosting)
     out = report or run_path(spark, f"backtest_{grain}")
     spark.createDataFrame(
         [("random_forest", str(best_forest)), ("boosted_trees", str(best_boosting))],
         StructType([StructField("model", StringType()), StructField("best_setting", StringType())]),
     ).write.mode("overwrite").parquet(f"{out}/best_settings")
-    vectors.unpersist()
     parts = []
     for name, estimator in (("random_forest", M.forest(forest_preset)),
                             ("boosted_trees", M.boosted_trees(boosting_preset))):
@@ -198,7 +233,7 @@ def model_summary(spark: SparkSession, data_dir: str, grain: str = "weekly") ->
     out += [("parameter", "min_rows_to_split", str(preset.min_rows_to_split)),
             ("parameter", "num_features", str(model.numFeatures))]
     out += [("feature", str(i), n) for i, n in enumerate(names)]
-    best = best_setting(search.forest_grid_search(spark, fold_vectors(spark, data_dir, grain), _PRESETS[grain][2]))
+    best = best_setting(forest_search(spark, data_dir, grain))
     out += [("best_setting", k, str(v)) for k, v in best.items() if k != "is_best"]
     schema = StructType([StructField("section", StringType()), StructField("name", StringType()),
                          StructField("value", StringType())])
