@@ -201,15 +201,22 @@ def target_filter(grain: Grain | str, year: int, month: int, week: int | None):
     return (F.col("year") == year) & (F.col("month") == month)
 
 
-def training_filter(grain: Grain | str, year: int, month: int, week: int | None):
-    """Rows before the target in the job's sense: year <= target year and week (or month) below the target's.
+def training_filter(grain: Grain | str, year: int, month: int, week: int | None, history: str = "same_weeks"):
+    """Rows that train the forecast.
 
-    Only the first weeks (or months) of every year train, as in the original job.
+    ``history='same_weeks'`` (the default, the original job's rule): year <= the
+    target year and week (or month) below the target's, so only the first weeks
+    (or months) of every year train. ``history='all'``: every period before the
+    target, (year, week) or (year, month) compared in order.
     """
     g = grain_of(grain)
-    if g is WEEKLY:
-        return (F.col("year") <= year) & (F.col("week") < week)
-    return (F.col("year") <= year) & (F.col("month") < month)
+    inner = "week" if g is WEEKLY else "month"
+    bound = week if g is WEEKLY else month
+    if history == "all":
+        return (F.col("year") < year) | ((F.col("year") == year) & (F.col(inner) < bound))
+    if history != "same_weeks":
+        raise ValueError(f"history must be 'same_weeks' or 'all', not {history!r}")
+    return (F.col("year") <= year) & (F.col(inner) < bound)
 
 
 def prediction_inputs(sales: DataFrame, inventory: DataFrame, grain: Grain | str, year: int, month: int,
@@ -220,10 +227,11 @@ def prediction_inputs(sales: DataFrame, inventory: DataFrame, grain: Grain | str
     return rows.where(target_filter(g, year, month, week)).select(*SERIES, *g.features)
 
 
-def period_split(rows: DataFrame, grain: Grain | str, year: int, month: int, week: int | None = None) -> DataFrame:
+def period_split(rows: DataFrame, grain: Grain | str, year: int, month: int, week: int | None = None,
+                 history: str = "same_weeks") -> DataFrame:
     """Label forecast rows 'score' (target period), 'train' (before it) or 'unused'."""
     return rows.withColumn(
         "split",
         F.when(target_filter(grain, year, month, week), "score")
-        .when(training_filter(grain, year, month, week), "train")
+        .when(training_filter(grain, year, month, week, history), "train")
         .otherwise("unused"))

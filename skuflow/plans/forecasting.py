@@ -35,9 +35,9 @@ log = logging.getLogger(__name__)
 
 
 def _forecast(spark: SparkSession, data_dir: str, grain: feat.Grain, year: int, month: int, week: int | None,
-              settings: M.ForestSettings, output: str | None) -> DataFrame:
+              settings: M.ForestSettings, output: str | None, history: str = "same_weeks") -> DataFrame:
     rows = feat.forecast_rows(sales(spark, data_dir), inventory(spark, data_dir), grain, year, month, week)
-    labelled = feat.period_split(rows, grain, year, month, week).where(F.col("split") != "unused")
+    labelled = feat.period_split(rows, grain, year, month, week, history).where(F.col("split") != "unused")
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     train = labelled.where(F.col("split") == "train")
     score = labelled.where(F.col("split") == "score")
@@ -56,26 +56,29 @@ def _forecast(spark: SparkSession, data_dir: str, grain: feat.Grain, year: int,
 
 
 def forecast_weekly(spark: SparkSession, data_dir: str, year: int = TARGET[0], month: int = TARGET[1],
-                    week: int = TARGET[2], output: str | None = None) -> DataFrame:
-    """Predicted quantity of the target week per stocked series with enough history."""
+                    week: int = TARGET[2], output: str | None = None, history: str = "same_weeks") -> DataFrame:
+    """Predicted quantity of the target week per stocked series with enough history.
+
+    ``history='all'`` trains on every earlier week instead of the same weeks of every year.
+    """
     feat.validate_target("week", year, month, week)
-    return _forecast(spark, data_dir, feat.WEEKLY, year, month, week, M.FOREST_WEEKLY, output)
+    return _forecast(spark, data_dir, feat.WEEKLY, year, month, week, M.FOREST_WEEKLY, output, history)
 
 
 def forecast_monthly(spark: SparkSession, data_dir: str, year: int = TARGET[0], month: int = TARGET[1],
-                     output: str | None = None) -> DataFrame:
+                     output: str | None = None, history: str = "same_weeks") -> DataFrame:
     """Predicted quantity of the target month per stocked series with enough history."""
     feat.validate_target("month", year, month, None)
-    return _forecast(spark, data_dir, feat.MONTHLY, year, month, None, M.FOREST_WEEKLY, output)
+    return _forecast(spark, data_dir, feat.MONTHLY, year, month, None, M.FOREST_WEEKLY, output, history)
 
 
 def forecast(spark: SparkSession, data_dir: str, period: str, year: int, month: int, week: int | None = None,
-             output: str | None = None) -> DataFrame:
+             output: str | None = None, history: str = "same_weeks") -> DataFrame:
     """Forecast one week or one month; ``period`` is 'week' or 'month'."""
     feat.validate_target(period, year, month, week)
     if period == "week":
-        return forecast_weekly(spark, data_dir, year, month, week, output)
-    return forecast_monthly(spark, data_dir, year, month, output)
+        return forecast_weekly(spark, data_dir, year, month, week, output, history)
+    return forecast_monthly(spark, data_dir, year, month, output, history)
 
 
 def ordered_rows(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:

@@ -36,3 +36,51 @@ def sku_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_sites", schemas.WAREHOUSE_SITES)
+
+
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A whole table from the session catalog."""
+    return spark.table(name)
+
+
+def jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """A whole database table over JDBC; with a numeric partition column and bounds, read in parallel."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    return reader.load()
+
+
+def read_export_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A CSV export with a header, quoted commas and CRLF line ends; malformed files fail the read.
+
+    Without a schema every column is text, as in the raw exports. Blank headers
+    come out as ``_cN`` columns, which the cleaning drops.
+    """
+    reader = (spark.read.option("header", "true").option("mode", "FAILFAST").option("multiLine", "true")
+              .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Create the five typed tables as empty Parquet folders under ``root``; return their paths.
+
+    Existing tables are left as they are.
+    """
+    made = {}
+    for name, schema in (("sales", schemas.SALES), ("inventory", schemas.INVENTORY),
+                         ("weekly_prediction_data", schemas.WEEKLY_PREDICTION_DATA),
+                         ("weekly_predicted_data", schemas.WEEKLY_PREDICTED_DATA),
+                         ("abc_xyz_table", schemas.ABC_XYZ_TABLE)):
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        made[name] = path
+    return made

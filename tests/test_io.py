@@ -96,3 +96,22 @@ def test_object_scan_and_manifest(spark, scratch):
     assert listing == {k: len(v) for k, v in files.items() if v and not k.split("/")[-1].startswith("_")}
     os.makedirs(f"{scratch}/nothing", exist_ok=True)
     assert object_manifest(spark, f"{scratch}/nothing").count() == 0
+
+
+def test_export_csv_reader_and_table_creation(spark, scratch):
+    from skuflow.operators.cleaning import clean_inventory
+    from skuflow.sources.tables import create_tables, read_export_csv
+    path = f"{scratch}/inventory.csv"
+    # A made-up raw stock export: padded money, Indian digit grouping, a quoted comma, CRLF and blank rows.
+    with open(path, "w", newline="") as fh:
+        fh.write('SKU ID,Vendor Name,Warehouse ID,Current Inventory Quantity, Cost per SKU , Total Value ,'
+                 'Units (Nos/Kg),Average Lead Time (days),Maximum Lead Time (days), Unit Price \r\n')
+        fh.write('0001AA,"Frayne, Bolt & Co",W1,7210, 20.13 ," 1,45,168.17 ",Kg,7,9, 42.62 \r\n')
+        fh.write('0002AB,Quillon Traders ,W2,100," 1,247.08 ", -   ,Kg,3,5," 1,900.00 "\r\n')
+        fh.write(',,,,,,,,,\r\n')
+    clean = clean_inventory(read_export_csv(spark, path)).collect()
+    assert [(r.sku_id, r.vendor_name, r.current_inventory_quantity, r.cost_per_sku, r.total_value, r.unit_price)
+            for r in clean] == [("0001AA", "Frayne, Bolt & Co", 721.0, 20.13, 14514.0, 42.62),
+                                ("0002AB", "Quillon Traders ", 10.0, 1247.08, 12471.0, 1900.0)]
+    tables = create_tables(spark, f"{scratch}/db")
+    assert spark.read.parquet(tables["sales"]).schema == schemas.SALES

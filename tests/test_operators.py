@@ -189,3 +189,11 @@ def test_global_row_number_equals_row_number(spark):
     joined = fast.join(plain, ["year", "month", "sku_id", "warehouse_id"])
     assert joined.count() == len(rows)
     assert joined.where(F.col("position") != F.col("p2")).count() == 0
+
+
+def test_period_split_with_all_history(spark):
+    rows = spark.createDataFrame([(2021, 10, 40), (2022, 3, 9), (2022, 4, 14), (2022, 3, 10)], "year int, month int, week int")
+    got = {(r.year, r.week): r.split for r in feat.period_split(rows, feat.WEEKLY, 2022, 3, 10, history="all").collect()}
+    assert got == {(2021, 40): "train", (2022, 9): "train", (2022, 14): "unused", (2022, 10): "score"}
+    with pytest.raises(ValueError):
+        feat.training_filter(feat.WEEKLY, 2022, 3, 10, history="some")
