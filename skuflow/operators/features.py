@@ -164,7 +164,7 @@ def imputed_period_demand(rows: DataFrame, grain: Grain | str) -> DataFrame:
     per_period = keyed.groupBy(*SERIES, *g.periods).agg(
         F.sum(q).alias("_sum"), F.count(q).alias("_n"), F.count(F.when(q == 0, 1)).alias("_zeros"))
     series = Window.partitionBy(*SERIES)
-    mean = F.sum("_sum").over(series) / F.sum("_n").over(series)
+    mean = F.try_divide(F.sum("_sum").over(series), F.sum("_n").over(series))
     total = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.when(F.col("_zeros") > 0, mean * F.col("_zeros")).otherwise(0.0)
     return per_period.select(*SERIES, *g.periods, total.alias("order_quantity"))
 

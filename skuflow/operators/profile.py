@@ -178,7 +178,7 @@ def demand_profile(sales: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) ->
     cube = daily_cube(sales)
     trend = monthly_trend(cube.select("order_date", s("q_sum").alias("order_quantity")))
     weekday = (cube.groupBy(F.weekday("order_date").alias("day_of_week"))
-               .agg((F.sum("q_sum") / F.sum("q_n")).alias("order_quantity")))
+               .agg(F.try_divide(F.sum("q_sum"), F.sum("q_n")).alias("order_quantity")))
     renamed = cube.select("order_date", "customer_type", "warehouse_id", s("q_sum").alias("order_quantity"),
                           s("r_sum").alias("revenue"))
     customers = customer_type_totals(renamed)

@@ -197,3 +197,11 @@ def test_period_split_with_all_history(spark):
     assert got == {(2021, 40): "train", (2022, 9): "train", (2022, 14): "unused", (2022, 10): "score"}
     with pytest.raises(ValueError):
         feat.training_filter(feat.WEEKLY, 2022, 3, 10, history="some")
+
+
+def test_series_of_only_null_quantities(spark):
+    rows = spark.createDataFrame(
+        [("s", "W", 2025, 3, 10, None), ("s", "W", 2025, 3, 11, None), ("t", "W", 2025, 3, 10, 0.0)],
+        "sku_id string, warehouse_id string, year int, month int, week int, order_quantity double")
+    got = sorted((r.sku_id, r.week, r.order_quantity) for r in feat.imputed_period_demand(rows, feat.WEEKLY).collect())
+    assert got == [("s", 10, 0.0), ("s", 11, 0.0), ("t", 10, 0.0)]
