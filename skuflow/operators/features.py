@@ -204,7 +204,7 @@ def target_filter(grain: Grain | str, year: int, month: int, week: int | None):
 def training_filter(grain: Grain | str, year: int, month: int, week: int | None, history: str = "same_weeks"):
     """Rows that train the forecast.
 
-    ``history='same_weeks'`` (the default, the original job's rule): year <= the
+    ``history='same_weeks'`` (the default): year <= the
     target year and week (or month) below the target's, so only the first weeks
     (or months) of every year train. ``history='all'``: every period before the
     target, (year, week) or (year, month) compared in order.

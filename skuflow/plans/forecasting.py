@@ -191,7 +191,7 @@ def backtest(spark: SparkSession, data_dir: str, grain: str, report: str | None
     """Search both model families, then fit both presets and score them on the test rows.
 
     The best searched settings are logged and written next to the run (``report``
-    folder); the final fits use the presets, as the original backtest does.
+    folder); the final fits use the presets, so the reported errors are those of the presets.
     """
     forest_preset, boosting_preset = _PRESETS[grain][:2]
     best_forest = best_setting(forest_search(spark, data_dir, grain))
