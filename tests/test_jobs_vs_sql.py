@@ -39,3 +39,19 @@ def test_job_matches_sql(spark, data_root, folder, module, name):
     sql_cols, sql_rows = duckdb_rows(getattr(module, name.upper() + "_SQL"), data_dir)
     problem = compare(df.columns, rows, sql_cols, sql_rows)
     assert problem is None, problem
+
+
+STREAMS = [(streams.streaming_weekly_demand, features.WEEKLY_DEMAND_SQL),
+           (streams.streaming_sku_revenue, segmentation.REVENUE_BY_SKU_SQL),
+           (streams.streaming_abc_xyz, segmentation.ABC_XYZ_SQL)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", STREAMS, ids=[j.__name__ for j, _ in STREAMS])
+def test_stream_matches_batch_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    df = job(spark, data_dir)
+    rows = [tuple(r) for r in df.collect()]
+    sql_cols, sql_rows = duckdb_rows(sql, data_dir)
+    problem = compare(df.columns, rows, sql_cols, sql_rows)
+    assert problem is None, problem
