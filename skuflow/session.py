@@ -79,11 +79,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as a Parquet table in the shared folder and return a DataFrame reading it.
 
     Used for small intermediate tables that several branches of a plan read, so
     the input they come from is scanned once; a lost executor re-reads the
-    checkpoint instead of recomputing the lineage.
+    table instead of recomputing the lineage. One write job (a reliable RDD
+    checkpoint would compute its input twice).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
