@@ -21,14 +21,23 @@ from ..sources.sinks import append_table, read_csv, write_csv
 from .common import INVENTORY_CTE, SALES_CTE, inventory, sales, with_ctes
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sales table: every export line, blank-header columns dropped, dates parsed."""
-    return sales(spark, data_dir)
+def _write_table(df: DataFrame, table: str, schema) -> DataFrame:
+    """Overwrite ``table`` with ``df`` in one job and return the table read back.
+
+    A value that fails to clean fails the job before its commit, so nothing is written.
+    """
+    df.write.mode("overwrite").parquet(table)
+    return df.sparkSession.read.schema(schema).parquet(table)
+
+
+def clean_sales(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the typed sales table (every export line, blank-header columns dropped, dates parsed); return it."""
+    return _write_table(sales(spark, data_dir), table or run_path(spark, "sales"), schemas.SALES)
 
 
-def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed inventory table from the raw stock export."""
-    return inventory(spark, data_dir)
+def clean_inventory(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the typed inventory table cleaned from the raw stock export; return it."""
+    return _write_table(inventory(spark, data_dir), table or run_path(spark, "inventory"), schemas.INVENTORY)
 
 
 def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,13 @@ def test_export_csv_reader_and_table_creation(spark, scratch):
                                 ("0002AB", "Quillon Traders ", 10.0, 1247.08, 12471.0, 1900.0)]
     tables = create_tables(spark, f"{scratch}/db")
     assert spark.read.parquet(tables["sales"]).schema == schemas.SALES
+
+
+def test_clean_sales_writes_nothing_on_a_bad_date(spark, scratch):
+    from skuflow.plans.cleaning import _write_table
+    export = _export(spark, GOOD + [("b/9.csv", 3, "31-Feb-21", "0003AC", 1.0)])
+    target = f"{scratch}/sales"
+    with pytest.raises(Exception):
+        _write_table(clean_sales(export), target, schemas.SALES)
+    assert not os.path.exists(target) or not [f for f in os.listdir(target) if f.endswith(".parquet")]
+    assert _write_table(clean_sales(_export(spark, GOOD)), target, schemas.SALES).count() == 4
