@@ -63,12 +63,16 @@ def feature_columns(grain: Grain | str) -> list[str]:
 
 
 def encoder_stages(category: str = "warehouse_id") -> list:
-    """Index the category alphabetically and expand it to one 0/1 slot per value, none dropped."""
+    """Index the category alphabetically and expand it to one 0/1 slot per value, none dropped.
+
+    The encoding is always fitted over every row it will encode, so an unknown
+    value is an error rather than an extra slot.
+    """
     return [
         StringIndexer(inputCol=category, outputCol=f"{category}_index", stringOrderType="alphabetAsc",
-                      handleInvalid="keep"),
+                      handleInvalid="error"),
         OneHotEncoder(inputCol=f"{category}_index", outputCol=f"{category}_onehot", dropLast=False,
-                      handleInvalid="keep"),
+                      handleInvalid="error"),
     ]
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_columns, month_label, period_columns, week_start as week_start_expr
+from ..session import cut_lineage
 
 #: The default train/test cut-off of the exploratory split.
 DEFAULT_CUTOFF = "2023-02-28"
@@ -172,10 +173,10 @@ def demand_profile(sales: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) ->
 
     ``category`` is the chart's x value (a month, weekday, customer type, ...),
     ``series`` the line or bar it belongs to (a year, a measure, a split).
-    All charts come from ``daily_cube``; Spark reuses its shuffle for each one.
+    All charts come from ``daily_cube``, written once, so the sales are scanned once.
     """
     s = F.col
-    cube = daily_cube(sales)
+    cube = cut_lineage(daily_cube(sales))
     trend = monthly_trend(cube.select("order_date", s("q_sum").alias("order_quantity")))
     weekday = (cube.groupBy(F.weekday("order_date").alias("day_of_week"))
                .agg(F.try_divide(F.sum("q_sum"), F.sum("q_n")).alias("order_quantity")))
