@@ -175,10 +175,15 @@ def abc_xyz(sales: DataFrame, inventory: DataFrame, distinct_skus: bool = False)
     Rows for SKUs not stocked or never sold drop out; a SKU stocked k times
     appears k times. The sales lines are read once, into ``sku_week_totals``.
     """
+    revenue, weekly = _totals(sales)
+    return abc_xyz_from_totals(revenue, weekly, inventory, distinct_skus)
+
+
+def _totals(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-SKU revenue and per-SKU weekly quantities, from one written pass over the lines."""
     totals = cut_lineage(sku_week_totals(sales))
     revenue = totals.groupBy("sku_id").agg(F.sum("revenue_cents").cast(CENT_SUMS).alias("revenue_cents"))
-    weekly = totals.select("sku_id", "week_start", "weekly_sales_per_id")
-    return abc_xyz_from_totals(revenue, weekly, inventory, distinct_skus)
+    return revenue, totals.select("sku_id", "week_start", "weekly_sales_per_id")
 
 
 def abc_xyz_from_totals(revenue: DataFrame, weekly: DataFrame, inventory: DataFrame,
@@ -191,9 +196,9 @@ def abc_xyz_from_totals(revenue: DataFrame, weekly: DataFrame, inventory: DataFr
 
 def abc_xyz_matrix(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows, distinct SKUs and revenue in each ABC-XYZ class pair that occurs."""
-    classes = abc_xyz(sales, inventory)
-    rev = revenue_cents(sales)
-    return (classes.join(rev, "sku_id", "left")
+    revenue, weekly = _totals(sales)
+    classes = abc_xyz_from_totals(revenue, weekly, inventory)
+    return (classes.join(revenue, "sku_id", "left")
             .groupBy("abc_category", "xyz_category")
             .agg(F.count(F.lit(1)).alias("sku_rows"),
                  F.countDistinct("sku_id").alias("skus"),

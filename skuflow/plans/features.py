@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import features as feat
 from ..operators import splits
-from ..session import run_path
+from ..session import cut_lineage, run_path
 from ..sources.sinks import append_table
 from .common import INVENTORY_CTE, SALES_CTE, inventory, sales, with_ctes
 
@@ -108,9 +108,19 @@ def period_split(spark: SparkSession, data_dir: str, year: int = TARGET[0], mont
 _SPLIT_COLUMNS = ["grain", "sku_id", "warehouse_id", "year", "month", "week"]
 
 
-def _grain_split(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+def _both_grains(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Weekly and monthly feature rows from one pass over the sales lines.
+
+    Weekly demand rows never cross a calendar month (the key holds the month), so
+    monthly demand is the sum of the weekly rows; the weekly table is written once.
+    """
+    weekly = cut_lineage(feat.weekly_demand(sales(spark, data_dir)))
+    monthly = weekly.groupBy(*feat.SERIES, "year", "month").agg(F.sum("order_quantity").alias("order_quantity"))
+    return {"weekly": feat.add_features(weekly, feat.WEEKLY), "monthly": feat.add_features(monthly, feat.MONTHLY)}
+
+
+def _grain_split(rows: DataFrame, grain: str) -> DataFrame:
     g = feat.grain_of(grain)
-    rows = features_for(spark, data_dir, grain)
     out = splits.ordered_split(rows, g).withColumn("grain", F.lit(g.name))
     if "week" not in out.columns:
         out = out.withColumn("week", F.lit(None).cast("int"))
@@ -119,15 +129,15 @@ def _grain_split(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both grains' feature rows with their position and 75/25 ordered split."""
-    parts = [_grain_split(spark, data_dir, g).select(*_SPLIT_COLUMNS, "position", "split")
-             for g in ("weekly", "monthly")]
+    parts = [_grain_split(rows, g).select(*_SPLIT_COLUMNS, "position", "split")
+             for g, rows in _both_grains(spark, data_dir).items()]
     return parts[0].unionByName(parts[1])
 
 
 def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both grains' training rows with their fold (three consecutive blocks)."""
-    parts = [splits.contiguous_folds(_grain_split(spark, data_dir, g)).select(*_SPLIT_COLUMNS, "fold")
-             for g in ("weekly", "monthly")]
+    parts = [splits.contiguous_folds(_grain_split(rows, g)).select(*_SPLIT_COLUMNS, "fold")
+             for g, rows in _both_grains(spark, data_dir).items()]
     return parts[0].unionByName(parts[1])
 
 
@@ -140,8 +150,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of predicting each test row's quantity by its previous row's (lag_1), per grain."""
     parts = []
-    for g in ("weekly", "monthly"):
-        test = _grain_split(spark, data_dir, g).where(F.col("split") == "test")
+    for g, rows in _both_grains(spark, data_dir).items():
+        test = _grain_split(rows, g).where(F.col("split") == "test")
         parts.append(splits.regression_metrics(test, "order_quantity", "lag_1")
                      .select(F.lit(g).alias("grain"), "*"))
     return parts[0].unionByName(parts[1])
