@@ -42,6 +42,11 @@ def revenue_by_sku(sales: DataFrame) -> DataFrame:
     return revenue_cents(sales).select("sku_id", F.col("revenue_cents").cast("double").alias("revenue_per_id"))
 
 
+def revenue_ranking(sales: DataFrame) -> DataFrame:
+    """SKUs by falling total revenue (ties by sku_id), for reports; a global sort, so use on output only."""
+    return revenue_by_sku(sales).orderBy(F.col("revenue_per_id").desc_nulls_last(), "sku_id")
+
+
 def revenue_with_inventory_cents(sales: DataFrame, inventory: DataFrame, distinct_skus: bool = False) -> DataFrame:
     """Full outer join of per-SKU revenue with inventory rows, revenue kept in cents.
 

@@ -205,3 +205,8 @@ def test_series_of_only_null_quantities(spark):
         "sku_id string, warehouse_id string, year int, month int, week int, order_quantity double")
     got = sorted((r.sku_id, r.week, r.order_quantity) for r in feat.imputed_period_demand(rows, feat.WEEKLY).collect())
     assert got == [("s", 10, 0.0), ("s", 11, 0.0), ("t", 10, 0.0)]
+
+
+def test_revenue_ranking(spark):
+    got = [r.sku_id for r in seg.revenue_ranking(_sales(spark)).collect()]
+    assert got[:3] == ["sku1", "sku2", "sku3"] and set(got[-2:]) == {"sku5", "sku6"}
