@@ -10,9 +10,9 @@ repeats a line:
 * ``start_weekly_demand`` and ``start_sku_revenue`` keep running totals in
   Spark's state store (no watermark, so a line arriving however late still
   updates its period) and write the complete result after each micro-batch.
-* ``start_abc_xyz`` keeps per-batch revenue and weekly totals and recomputes
-  the classes from them after each micro-batch, since any line can change any
-  share.
+* ``start_abc_xyz`` keeps running revenue and quantity per SKU and week and
+  recomputes the classes from them after each micro-batch, since any line can
+  change any share.
 
 Results are written as versions ``<table>/batch_id=N``; replaying batch N after
 a restart rewrites the same version. ``read_latest`` returns the newest one.
@@ -93,25 +93,42 @@ def start_sku_revenue(stream: DataFrame, table: str, checkpoint: str, available_
     return _complete(seg.revenue_by_sku(stream), table, checkpoint, available_now)
 
 
+def _version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The newest version of ``table`` older than ``batch_id``, or None."""
+    try:
+        versions = spark.read.option("basePath", table).parquet(table)
+    except Exception:
+        return None
+    older = versions.where(F.col(VERSION) < batch_id).agg(F.max(VERSION)).collect()[0][0]
+    if older is None:
+        return None
+    return spark.read.parquet(f"{table}/{VERSION}={older}")
+
+
 def start_abc_xyz(stream: DataFrame, inventory: DataFrame, table: str, state: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Recompute the ABC/XYZ classes of the stocked SKUs after each micro-batch.
 
-    Each batch's revenue per SKU and quantity per SKU and week are kept under
-    ``state`` (one version per batch); the classes come from their sums and the
-    inventory. The stored totals have one row per SKU or SKU-week per batch, not
-    one per line.
+    ``state`` keeps the running quantity and revenue per SKU and week, one
+    version per batch: each batch adds its own totals to the previous version,
+    so the state read per batch is bounded by SKUs x weeks, not by the number of
+    batches or lines. A replayed batch reads the same previous version and
+    rewrites its own. The classes come from the new totals and the inventory.
     """
     spark = stream.sparkSession
+    totals_path = f"{state}/totals"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = clean_sales(batch)
-        write_version(seg.revenue_cents(lines), f"{state}/revenue", batch_id)
-        write_version(seg.weekly_sku_sales(lines), f"{state}/weekly", batch_id)
-        revenue = (spark.read.parquet(f"{state}/revenue").groupBy("sku_id")
-                   .agg(F.sum("revenue_cents").cast(seg.CENT_SUMS).alias("revenue_cents")))
-        weekly = (spark.read.parquet(f"{state}/weekly").groupBy("sku_id", "week_start")
-                  .agg(F.sum("weekly_sales_per_id").alias("weekly_sales_per_id")))
+        delta = seg.sku_week_totals(clean_sales(batch))
+        previous = _version_before(spark, totals_path, batch_id)
+        combined = delta if previous is None else previous.select(*delta.columns).unionByName(delta)
+        merged = combined.groupBy("sku_id", "week_start").agg(
+            F.sum("weekly_sales_per_id").alias("weekly_sales_per_id"),
+            F.sum("revenue_cents").cast(seg.CENT_SUMS).alias("revenue_cents"))
+        write_version(merged, totals_path, batch_id)
+        totals = spark.read.parquet(f"{totals_path}/{VERSION}={batch_id}")
+        revenue = totals.groupBy("sku_id").agg(F.sum("revenue_cents").cast(seg.CENT_SUMS).alias("revenue_cents"))
+        weekly = totals.select("sku_id", "week_start", "weekly_sales_per_id")
         write_version(seg.abc_xyz_from_totals(revenue, weekly, inventory), table, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
