@@ -125,3 +125,11 @@ def test_clean_sales_writes_nothing_on_a_bad_date(spark, scratch):
         _write_table(clean_sales(export), target, schemas.SALES)
     assert not os.path.exists(target) or not [f for f in os.listdir(target) if f.endswith(".parquet")]
     assert _write_table(clean_sales(_export(spark, GOOD)), target, schemas.SALES).count() == 4
+
+
+@pytest.mark.parametrize("prefix, path", [
+    ("s3a://bucket/exports", "/exports"), ("file:/tmp/x/", "/tmp/x"), ("/tmp/x", "/tmp/x"),
+    ("abfss://c@acct.dfs.core.windows.net/a/b", "/a/b")])
+def test_prefix_path_forms(prefix, path):
+    from skuflow.sources.objects import _prefix_path
+    assert _prefix_path(prefix) == path
