@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .. import schemas
+from .. import __version__, schemas
 from ..operators import features as feat
 from ..operators import models as M
 from ..operators import search, splits
@@ -140,11 +140,12 @@ def input_version(spark: SparkSession, data_dir: str, names=("order_lines",)) ->
 def stored_search(spark: SparkSession, data_dir: str, grain: str, kind: str, grid: dict, run) -> DataFrame:
     """A search result, stored under the shared folder and reused while inputs and settings are unchanged.
 
-    The key is the inputs' version, the grain, the kind of search and its grid;
+    The key is the package version, the inputs' version, the grain, the kind of
+    search and its grid;
     the backtests and the model summary repeat the searches, and a search costs
     many model fits.
     """
-    key = json.dumps([input_version(spark, data_dir), grain, kind, grid], sort_keys=True, default=str)
+    key = json.dumps([__version__, input_version(spark, data_dir), grain, kind, grid], sort_keys=True, default=str)
     path = f"{shared_dir(spark)}/skuflow/searches/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
     try:
         return spark.read.parquet(path)
