@@ -71,3 +71,27 @@ def test_calendar_examples(spark):
         (2022, 1, 1, 0, dt.date(2022, 1, 3), "01 Jan"),
         (2024, 12, 1, 0, dt.date(2024, 12, 30), "12 Dec"),
     ]
+
+
+def test_rescale_and_value_match_python_rounding(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Quantities with halves, cents and values around the threshold; costs in cents.
+    qs = [rnd.choice([rnd.randint(0, 5000), rnd.randint(0, 5000) + 0.5, round(rnd.uniform(0, 300), 2),
+                      99.5, 100.0, 105.0, 995.0, 1005.0]) for _ in range(400)]
+    qs = [float(q) for q in qs]
+    costs = [round(rnd.uniform(0, 2000), 2) for _ in qs]
+    df = spark.createDataFrame(list(zip(qs, costs)), "q double, cost double")
+    out = df.select(rescale_quantity("q").alias("q2"), "cost").select("q2", stock_value("q2", "cost")).collect()
+    for (q, cost), row in zip(zip(qs, costs), out):
+        expected_q = float(round(q / 10 if q >= 100 else q))
+        assert row[0] == expected_q
+        assert row[1] == float(round(expected_q * cost))
+
+
+def test_colliding_headers_fail():
+    from skuflow.operators.cleaning import column_name_mapping
+    with pytest.raises(ValueError):
+        column_name_mapping(["Unit Price", " unit price (Rs) "])
+    assert column_name_mapping(["A B", "C"]) == [(1, "A B", "a_b"), (2, "C", "c")]
