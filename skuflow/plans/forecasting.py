@@ -26,7 +26,7 @@ from .. import __version__, schemas
 from ..operators import features as feat
 from ..operators import models as M
 from ..operators import search, splits
-from ..session import run_path, shared_dir, table_path
+from ..session import run_path, shared_root, table_path
 from ..sources.sinks import append_load, write_csv
 from .common import inventory, sales
 from .features import TARGET, features_for
@@ -146,7 +146,7 @@ def stored_search(spark: SparkSession, data_dir: str, grain: str, kind: str, gri
     many model fits.
     """
     key = json.dumps([__version__, input_version(spark, data_dir), grain, kind, grid], sort_keys=True, default=str)
-    path = f"{shared_dir(spark)}/skuflow/searches/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+    path = f"{shared_root(spark)}/skuflow/searches/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
     try:
         return spark.read.parquet(path)
     except Exception:
