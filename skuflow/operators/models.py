@@ -108,6 +108,17 @@ def boosted_trees(settings: BoostingSettings) -> GBTRegressor:
         checkpointInterval=10)
 
 
+#: Training rows per partition at most. MLlib's trees merge one histogram array
+#: per partition at every level, so small training sets fit fastest with one
+#: partition per core, and large ones with partitions of bounded size.
+MAX_ROWS_PER_PARTITION = 1_000_000
+
+
+def training_partitions(rows: int, parallelism: int) -> int:
+    """Partitions for a training set: one per core, more when partitions would exceed the row bound."""
+    return max(parallelism, -(-rows // MAX_ROWS_PER_PARTITION))
+
+
 def fit_and_predict(train: DataFrame, test: DataFrame, grain: Grain | str, estimator,
                     keep: list[str]) -> tuple[DataFrame, PipelineModel]:
     """Encode over both sets, fit ``estimator`` on ``train`` and score ``test``.
@@ -115,7 +126,9 @@ def fit_and_predict(train: DataFrame, test: DataFrame, grain: Grain | str, estim
     Returns the scored rows (``keep`` columns plus the prediction) and the fitted pipeline.
     """
     encoder = fit_encoder(train.unionByName(test), grain)
-    train_vec = encoder.transform(train).select(FEATURES, LABEL).persist()
+    vectors = encoder.transform(train).select(FEATURES, LABEL)
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    train_vec = vectors.repartition(training_partitions(vectors.count(), parallelism)).persist()
     try:
         model = estimator.fit(train_vec)
     finally:
