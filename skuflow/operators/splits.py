@@ -29,7 +29,13 @@ def train_size(n: int, train_fraction: float = 0.75) -> int:
 
 
 def ordered_split(features: DataFrame, grain: Grain | str, train_fraction: float = 0.75) -> DataFrame:
-    """Adds ``position`` and ``split``: the first ``floor(0.75 n)`` positions are 'train', the rest 'test'.
+    """Adds ``position`` and ``split``: the first ``floor(0.75 n)`` positions are 'train', the rest 'test'."""
+    return ordered_split_with_size(features, grain, train_fraction)[0]
+
+
+def ordered_split_with_size(features: DataFrame, grain: Grain | str,
+                            train_fraction: float = 0.75) -> tuple[DataFrame, int]:
+    """``ordered_split`` and the number of training rows.
 
     The feature rows are materialised once, since the count and the three
     branches of the numbering all read them.
@@ -37,7 +43,7 @@ def ordered_split(features: DataFrame, grain: Grain | str, train_fraction: float
     features = cut_lineage(features)
     positioned = ordered_positions(features, grain)
     cut = train_size(features.count(), train_fraction)
-    return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test"))
+    return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test")), cut
 
 
 def fold_bounds(train_rows: int, folds: int = 3) -> list[int]:
@@ -59,10 +65,10 @@ def fold_column(train_rows: int, folds: int = 3, position: str = "position") ->
     return expr.cast("int")
 
 
-def contiguous_folds(split_rows: DataFrame, folds: int = 3) -> DataFrame:
-    """The 'train' rows of an ordered split with their fold number."""
+def contiguous_folds(split_rows: DataFrame, folds: int = 3, train_rows: int | None = None) -> DataFrame:
+    """The 'train' rows of an ordered split with their fold number (``train_rows`` if known, else counted)."""
     train = split_rows.where(F.col("split") == "train")
-    return train.withColumn("fold", fold_column(train.count(), folds))
+    return train.withColumn("fold", fold_column(train.count() if train_rows is None else train_rows, folds))
 
 
 def category_values(df: DataFrame, column: str) -> list[str]:

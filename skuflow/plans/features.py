@@ -120,11 +120,16 @@ def _both_grains(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _grain_split(rows: DataFrame, grain: str) -> DataFrame:
+    return _grain_split_with_size(rows, grain)[0]
+
+
+def _grain_split_with_size(rows: DataFrame, grain: str) -> tuple[DataFrame, int]:
     g = feat.grain_of(grain)
-    out = splits.ordered_split(rows, g).withColumn("grain", F.lit(g.name))
+    split, train_rows = splits.ordered_split_with_size(rows, g)
+    out = split.withColumn("grain", F.lit(g.name))
     if "week" not in out.columns:
         out = out.withColumn("week", F.lit(None).cast("int"))
-    return out
+    return out, train_rows
 
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +141,10 @@ def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both grains' training rows with their fold (three consecutive blocks)."""
-    parts = [splits.contiguous_folds(_grain_split(rows, g)).select(*_SPLIT_COLUMNS, "fold")
-             for g, rows in _both_grains(spark, data_dir).items()]
+    parts = []
+    for g, rows in _both_grains(spark, data_dir).items():
+        split, train_rows = _grain_split_with_size(rows, g)
+        parts.append(splits.contiguous_folds(split, train_rows=train_rows).select(*_SPLIT_COLUMNS, "fold"))
     return parts[0].unionByName(parts[1])
 
 

@@ -118,9 +118,10 @@ def fold_vectors(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     The warehouse encoding is fitted over all feature rows, as the backtests do.
     """
     g = feat.grain_of(grain)
-    rows = ordered_rows(spark, data_dir, grain)
+    split, train_rows = splits.ordered_split_with_size(features_for(spark, data_dir, grain), g)
+    rows = split.persist(StorageLevel.MEMORY_AND_DISK)
     encoder = M.fit_encoder(rows, g)
-    folded = splits.contiguous_folds(rows)
+    folded = splits.contiguous_folds(rows, train_rows=train_rows)
     return encoder.transform(folded).select(M.FEATURES, M.LABEL, "fold").persist(StorageLevel.MEMORY_AND_DISK)
 
 
