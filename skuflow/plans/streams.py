@@ -34,7 +34,7 @@ def streaming_weekly_demand(spark: SparkSession, data_dir: str, base: str | None
     """Weekly demand per series as kept current by the stream."""
     base = base or run_path(spark, "weekly_demand_stream")
     _twice(lambda: jobs.start_weekly_demand(jobs.export_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
-    return jobs.read_latest(spark, f"{base}/table").select(
+    return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select(
         "sku_id", "warehouse_id", "year", "month", "week", "order_quantity")
 
 
@@ -42,7 +42,7 @@ def streaming_sku_revenue(spark: SparkSession, data_dir: str, base: str | None =
     """Revenue per SKU as kept current by the stream."""
     base = base or run_path(spark, "sku_revenue_stream")
     _twice(lambda: jobs.start_sku_revenue(jobs.export_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
-    return jobs.read_latest(spark, f"{base}/table").select("sku_id", "revenue_per_id")
+    return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select("sku_id", "revenue_per_id")
 
 
 def streaming_abc_xyz(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -51,7 +51,8 @@ def streaming_abc_xyz(spark: SparkSession, data_dir: str, base: str | None = Non
     inv = inventory(spark, data_dir)
     _twice(lambda: jobs.start_abc_xyz(jobs.export_stream(spark, data_dir), inv, f"{base}/table", f"{base}/state",
                                       f"{base}/checkpoint"))
-    return jobs.read_latest(spark, f"{base}/table").select("sku_id", "abc_category", "xyz_category")
+    return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select(
+        "sku_id", "abc_category", "xyz_category")
 
 
 #: The streamed sales table: every export line with its batch and export time.

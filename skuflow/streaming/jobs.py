@@ -69,9 +69,26 @@ def write_version(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id}")
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of a table written by ``write_version``."""
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The id of the newest micro-batch in a query's commit log (its files are named by batch id)."""
+    try:
+        commits = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*").load(f"{checkpoint}/commits")
+    except Exception:
+        return None
+    ids = commits.select(F.regexp_extract("path", r"/([0-9]+)$", 1).cast("long").alias("id"))
+    return ids.agg(F.max("id")).collect()[0][0]
+
+
+def read_latest(spark: SparkSession, table: str, checkpoint: str | None = None) -> DataFrame:
+    """The newest version of a table written by ``write_version``.
+
+    With the query's ``checkpoint``, only versions of committed batches count,
+    so a version a stopped batch left half-written is never read.
+    """
     versions = spark.read.option("basePath", table).parquet(table)
+    if checkpoint is not None:
+        committed = last_committed_batch(spark, checkpoint)
+        versions = versions.where(F.col(VERSION) <= (committed if committed is not None else -1))
     newest = versions.agg(F.max(VERSION)).collect()[0][0]
     return spark.read.parquet(f"{table}/{VERSION}={newest}")
 

@@ -62,7 +62,12 @@ def test_streams_survive_restarts(spark, scratch):
         return sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
 
     weekly_cols = ["sku_id", "warehouse_id", "year", "month", "week", "order_quantity"]
-    assert same(jobs.read_latest(spark, f"{scratch}/weekly").select(*weekly_cols), feat.weekly_demand(sales))
+    assert same(jobs.read_latest(spark, f"{scratch}/weekly", f"{scratch}/c2").select(*weekly_cols),
+                feat.weekly_demand(sales))
+    # A version left by a batch that never committed is not read.
+    feat.weekly_demand(sales).limit(1).write.parquet(f"{scratch}/weekly/batch_id=999")
+    assert jobs.read_latest(spark, f"{scratch}/weekly", f"{scratch}/c2").count() == feat.weekly_demand(sales).count()
+    assert jobs.last_committed_batch(spark, f"{scratch}/c2") == 2
     assert same(jobs.read_latest(spark, f"{scratch}/revenue").select("sku_id", "revenue_per_id"),
                 seg.revenue_by_sku(everything))
     assert same(jobs.read_latest(spark, f"{scratch}/classes").select("sku_id", "abc_category", "xyz_category"),
