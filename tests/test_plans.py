@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from skuflow.plans import features, profile, segmentation
+from skuflow.testing import compare
 
 
 def _plan(df) -> str:
@@ -35,3 +36,19 @@ def test_scans_read_only_needed_columns(spark, sf001):
     df = segmentation.revenue_by_sku(spark, sf001)
     plan = _plan(df)
     assert "ReadSchema: struct<sku_id:string,revenue:double>" in plan
+
+
+@pytest.mark.parametrize("job", [segmentation.abc_classification, features.weekly_features, features.ordered_split,
+                                 profile.demand_profile],
+                         ids=["abc_classification", "weekly_features", "ordered_split", "demand_profile"])
+def test_results_do_not_depend_on_partitioning(spark, sf001, job):
+    """Equal up to the order of floating-point additions (revenue shares are exact decimals)."""
+    def rows(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            df = job(spark, sf001)
+            return df.columns, [tuple(r) for r in df.collect()]
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    (cols_a, a), (cols_b, b) = rows(1), rows(13)
+    assert compare(cols_a, a, cols_b, b, rel=1e-9) is None
