@@ -21,9 +21,7 @@ from ..functions.dates import week_start
 from ..session import cut_lineage
 from .ordering import descending_running_total
 
-#: Revenue in cents: a line's revenue as an exact decimal.
-CENTS = "decimal(18,2)"
-#: Sums of cents.
+#: Exact money amounts (sums of whole cents).
 CENT_SUMS = "decimal(38,2)"
 
 #: Class labels, as stored in the class table.
@@ -31,10 +29,20 @@ ABC_LABELS = ("A", "B", "C")
 XYZ_LABELS = ("X[SD]", "Y[VD]", "Z[UD]")
 
 
+def line_cents(col: str = "revenue") -> F.Column:
+    """A line's amount in whole cents, as a long: sums of these are exact and stay on Spark's fast integer path."""
+    return F.round(F.col(col) * 100).cast("long")
+
+
+def cents_total(col: str) -> F.Column:
+    """Sum of whole cents (long) as an exact decimal amount; null when every value is null."""
+    return (F.sum(col).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast(CENT_SUMS)
+
+
 def revenue_cents(sales: DataFrame) -> DataFrame:
     """(sku_id, revenue_cents): exact revenue per SKU, null when every line's revenue is null."""
-    return (sales.groupBy("sku_id")
-            .agg(F.sum(F.col("revenue").cast(CENTS)).cast(CENT_SUMS).alias("revenue_cents")))
+    return (sales.select("sku_id", line_cents().alias("_cents")).groupBy("sku_id")
+            .agg(cents_total("_cents").alias("revenue_cents")))
 
 
 def revenue_by_sku(sales: DataFrame) -> DataFrame:
@@ -169,9 +177,10 @@ def sku_week_totals(sales: DataFrame) -> DataFrame:
     Bounded by SKUs x weeks, however many lines there are; both ABC (revenue per
     SKU) and XYZ (weekly quantities) are derived from it.
     """
-    return (sales.groupBy("sku_id", week_start("order_date").alias("week_start"))
-            .agg(F.sum("order_quantity").alias("weekly_sales_per_id"),
-                 F.sum(F.col("revenue").cast(CENTS)).cast(CENT_SUMS).alias("revenue_cents")))
+    return (sales.select("sku_id", week_start("order_date").alias("week_start"), "order_quantity",
+                         line_cents().alias("_cents"))
+            .groupBy("sku_id", "week_start")
+            .agg(F.sum("order_quantity").alias("weekly_sales_per_id"), cents_total("_cents").alias("revenue_cents")))
 
 
 def abc_xyz(sales: DataFrame, inventory: DataFrame, distinct_skus: bool = False) -> DataFrame:
