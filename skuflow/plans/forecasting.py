@@ -132,10 +132,14 @@ _PRESETS = {
 
 
 def input_version(spark: SparkSession, data_dir: str, names=("order_lines",)) -> list:
-    """Path, size and modification time of each input file, as a version of the inputs (metadata only)."""
+    """A version of the input files from their metadata only: count, total size, newest change and a hash.
+
+    One aggregate row, however many files the inputs hold.
+    """
     files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
-    return sorted((r.path, r.length, str(r.modificationTime))
-                  for r in files.select("path", "length", "modificationTime").collect())
+    row = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
+                    F.sum(F.xxhash64("path", "length", "modificationTime"))).collect()[0]
+    return [str(v) for v in row]
 
 
 def stored_search(spark: SparkSession, data_dir: str, grain: str, kind: str, grid: dict, run) -> DataFrame:
