@@ -138,7 +138,7 @@ def input_version(spark: SparkSession, data_dir: str, names=("order_lines",)) ->
     """
     files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
     row = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
-                    F.sum(F.xxhash64("path", "length", "modificationTime"))).collect()[0]
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()[0]
     return [str(v) for v in row]
 
 
