@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_group_size(rows: DataFrame, key: str) -> DataFrame:
+def with_group_size(rows: DataFrame, key: str, member: str) -> DataFrame:
     """Add ``members``, the number of rows with the same key, and drop rows that are alone.
 
-    Counts combine before the shuffle; the join may split a large key.
+    Of groups with the same members only one stays, as comparing them once is
+    enough. Counts combine before the shuffle; the join may split a large key.
     """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    return rows.join(sizes, key)
+    groups = rows.groupBy(key).agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64(member)).alias("who")).filter("members > 1")
+    groups = groups.groupBy("members", "who").agg(F.min(key).alias(key)).drop("who")
+    return rows.join(groups, key)
 
 
 def in_cells(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:

@@ -143,7 +143,7 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int = 1
     firsts = cut_lineage(lines.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "row", "line", "chars", "keys", "letters")).alias("f"), F.count(F.lit(1)).alias("times"))
         .select("line_id", "times", "f.*"))
-    met = with_group_size(firsts.select("line_id", F.explode("keys").alias("key")), "key")
+    met = with_group_size(firsts.select("line_id", F.explode("keys").alias("key")), "key", "line_id")
     cells = in_cells(met, "key", "line_id", CELL).drop("key").join(firsts.select("line_id", "chars", "letters"), "line_id")
     pairs = cut_lineage(map_cells(cells, _alike(max_edits), "a long, b long").distinct())
 

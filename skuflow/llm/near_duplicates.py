@@ -3,11 +3,11 @@
 A document is the set of its word shingles. Several independent trees branch
 the documents by selected minwise tokens: two documents with Jaccard similarity
 s agree on one such token with probability s. A node that is still large
-branches again, on two further tokens. The members of small nodes are compared
-exhaustively by a sketch, and links are confirmed on the full sets.
+branches again, on two further tokens. The members of the end nodes are compared
+exhaustively on their full sets.
 
-With 16 trees that start at depth two, a pair at similarity 0.8 shares no node
-with probability (1 - 0.8^2)^16, about one in ten million.
+With 12 trees that start at depth two, a pair at similarity 0.8 shares no node
+with probability (1 - 0.8^2)^12, about one in 200,000, and a closer pair hardly ever.
 """
 
 from __future__ import annotations
@@ -25,11 +25,9 @@ from skuflow.llm.words import mix, shingle_sets, texts
 from skuflow.session import cut_lineage
 
 #: Independent trees, minwise tokens kept per document (two for each tree's first levels), and the deepest level.
-TREES, MINWISE, MAX_DEPTH = 16, 32, 4
+TREES, MINWISE, MAX_DEPTH = 12, 32, 4
 #: Nodes of up to this many distinct sets are compared exhaustively.
 NODE_SIZE = 1024
-#: Bins of the sketch. A bin holds one byte of its smallest token; zero: no token fell into it.
-BINS = 512
 
 _ODD = mix(np.arange(1, MINWISE + 1, dtype=np.uint64)) | np.uint64(1)
 _ADD = mix(np.arange(1001, MINWISE + 1001, dtype=np.uint64))
@@ -43,37 +41,26 @@ def _minwise(tokens: np.ndarray) -> np.ndarray:
     return (low >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _sketch(tokens: np.ndarray) -> bytes:
-    """One byte for the smallest token of each bin; ``tokens`` are sorted, so it is the bin's first."""
-    bins = (tokens >> np.uint64(55)).astype(np.int64)
-    first = np.flatnonzero(np.diff(bins, prepend=-1))
-    out = np.zeros(BINS, np.uint8)
-    out[bins[first]] = 1 + tokens[first] % np.uint64(255)
-    return out.tobytes()
-
-
 def _set_id(tokens: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(tokens + np.uint64(len(tokens)))).view(np.int64))
 
 
 def document_signatures(documents: DataFrame, n_words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, minwise, sketch) per row; equal sets have equal ids."""
+    """(doc_id, n_shingles, set_id, minwise) per row; equal sets have equal ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, low, sketches = [], [], [], []
+            sizes, ids, low = [], [], []
             for tokens in shingle_sets(texts(batch.column(1)), n_words):
                 sizes.append(len(tokens))
                 ids.append(_set_id(tokens) if len(tokens) else None)
                 low.append(_minwise(tokens) if len(tokens) else None)
-                sketches.append(_sketch(tokens) if len(tokens) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(low, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "minwise", "sketch"])
+                 pa.array(low, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_id", "minwise"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, minwise array<int>, sketch binary")
+        run, "doc_id long, n_shingles long, set_id long, minwise array<int>")
 
 
 def _tree_nodes(sets: DataFrame, node_size: int) -> DataFrame:
@@ -85,7 +72,7 @@ def _tree_nodes(sets: DataFrame, node_size: int) -> DataFrame:
     roots = F.array(*[F.xxhash64(F.lit(t), token(F.lit(2 * t + 1)), token(F.lit(2 * t + 2))) for t in range(TREES)])
     rows, ended = sets.select("set_id", F.explode(roots).alias("node")), None
     for depth in range(2, MAX_DEPTH + 1):
-        level = cut_lineage(with_group_size(rows, "node"))
+        level = cut_lineage(with_group_size(rows, "node", "set_id"))
         large = level.filter(F.col("members") > node_size)
         last = depth == MAX_DEPTH or large.isEmpty()
         done = level if last else level.filter(F.col("members") <= node_size)
@@ -99,56 +86,50 @@ def _tree_nodes(sets: DataFrame, node_size: int) -> DataFrame:
             "set_id", F.explode(F.array(*branches)).alias("node"))
 
 
-def _likely_links(similarity: float, most: int):
-    """Compare a cell's members by their sketches; each takes its ``most`` likeliest links to smaller ids.
-
-    ``rest`` tells that a member has further likely links. The margin below the
-    similarity is four standard deviations of the estimate.
-    """
+def _links(similarity: float):
+    """Links that join all members of a cell whose sets are similar enough, at most one fewer than members."""
+    percent = round(100 * similarity)
 
     def compare(cell: pa.Table) -> pa.Table | None:
-        order = np.argsort(cell.column("set_id").to_numpy(), kind="stable")
-        ids, sizes, group = (cell.column(c).to_numpy()[order] for c in ("set_id", "n_shingles", "component"))
-        sketch = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)[order]
-        filled = (sketch > 0).astype(np.float32)
-        count = filled.sum(axis=1)
-        a, b, more = [], [], []
+        ids = cell.column("set_id").to_numpy()
+        sets = [np.frombuffer(t, np.uint32) for t in cell.column("tokens").to_pylist()]
+        sizes = np.array([len(t) for t in sets])
+        starts = np.cumsum(sizes) - sizes
+        values, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+        held, group, a, b = np.zeros(len(values), np.int32), np.arange(len(ids)), [], []
         for i in range(1, len(ids)):
-            small, large = np.minimum(sizes[:i], sizes[i]), np.maximum(sizes[:i], sizes[i])
-            near = np.flatnonzero((group[:i] != group[i]) & (small >= similarity * large - 1e-9))
-            if not len(near):
-                continue
-            own = sketch[i]
-            equal = np.count_nonzero((sketch[near] == own) & (own > 0), axis=1)
-            union = count[near] + count[i] - filled[near] @ filled[i]
-            estimate = equal / union
-            kept = np.flatnonzero(estimate >= similarity - 4 * np.sqrt(similarity * (1 - similarity) / union))
-            if len(kept):
-                best = near[kept[np.argsort(-estimate[kept], kind="stable")[:most]]]
-                a += [ids[i]] * len(best)
-                b += ids[best].tolist()
-                more += [len(kept) > most] * len(best)
-        if not a:
-            return None
-        return pa.table({"cell": pa.array([cell.column("cell")[0].as_py()] * len(a), pa.int64()),
-                         "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "rest": pa.array(more, pa.bool_())})
+            own = tokens[starts[i]:starts[i] + sizes[i]]
+            held[own] = 1
+            shared = np.add.reduceat(held[tokens[:starts[i]]], starts[:i])
+            held[own] = 0
+            near = 100 * shared >= percent * (sizes[:i] + sizes[i] - shared)
+            for other, j in zip(*np.unique(group[:i][near], return_index=True)):
+                a.append(ids[i])
+                b.append(ids[:i][near][j])
+                group[group == other] = i
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}) if a else None
 
     return compare
 
 
 def _full_sets(documents: DataFrame, examples: DataFrame, n_words: int) -> DataFrame:
-    """(set_id, shingles) of the sets whose example document is listed."""
+    """(set_id, tokens) of the sets whose example document is listed.
+
+    Tokens are the shingles' hashes cut to 32 bits. Two sets of a thousand then
+    share a token by chance about once in 4,000 pairs if nothing else is alike,
+    and similar sets, which differ in few tokens, far more rarely.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for s in shingle_sets(texts(batch.column(0)), n_words) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in sets], pa.int64()),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
+                 pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())], ["set_id", "tokens"])
 
     wanted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
         examples.select("doc_id"), "doc_id", "left_semi").select("text")
-    return wanted.mapInArrow(run, "set_id long, shingles array<long>").join(
+    return wanted.mapInArrow(run, "set_id long, tokens binary").join(
         examples.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
@@ -165,39 +146,12 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, similarity: float =
     """
     rows = cut_lineage(document_signatures(documents, n_words))
     sets = cut_lineage(rows.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("n_shingles", "minwise", "sketch")).alias("s")).select("set_id", "doc_id", "s.*"))
-    cells = cut_lineage(in_cells(_tree_nodes(sets, node_size), "node", "set_id", node_size).drop("node").join(
-        sets.select("set_id", "n_shingles", "sketch"), "set_id"))
-
-    links = tested = components = None
-    open_cells, most = cells, 1
-    while True:
-        if components is None:
-            known = open_cells.withColumn("component", F.col("set_id"))
-        else:
-            known = open_cells.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-                "component", F.coalesce("component", "set_id"))
-        likely = cut_lineage(map_cells(known, _likely_links(similarity, most), "cell long, a long, b long, rest boolean"))
-        pairs = likely.select("a", "b").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        examples = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
-            sets.select("set_id", "doc_id"), "set_id")
-        full = cut_lineage(_full_sets(documents, examples, n_words))
-        shared = F.size(F.array_intersect("left", "right"))
-        union = F.size("left") + F.size("right") - shared
-        confirmed = (pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-                     .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-                     .filter(shared * 100 >= union * F.lit(round(similarity * 100))).select("a", "b"))
-        links = cut_lineage(confirmed if links is None else confirmed.union(links))
-        tested = pairs if tested is None else tested.union(pairs)
-        components = connected_components(links)
-        # Members with further likely links look again, now only outside their own component.
-        again = likely.filter("rest").select("cell").distinct()
-        if again.isEmpty():
-            break
-        open_cells, most = cut_lineage(open_cells.join(again, "cell", "left_semi")), most * 8
+        F.min("doc_id").alias("doc_id"), F.first("minwise").alias("minwise")))
+    nodes = _tree_nodes(sets, node_size)
+    examples = nodes.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    full = cut_lineage(_full_sets(documents, cut_lineage(examples), n_words))
+    cells = in_cells(nodes, "node", "set_id", node_size).select("cell", "set_id").join(full, "set_id")
+    components = connected_components(map_cells(cells, _links(similarity), "a long, b long"))
 
     named = sets.select("set_id", "doc_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
