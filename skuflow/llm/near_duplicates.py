@@ -6,8 +6,8 @@ s agree on one such token with probability s. A node that is still large
 branches again, on two further tokens. The members of the end nodes are compared
 exhaustively on their full sets.
 
-With 12 trees that start at depth two, a pair at similarity 0.8 shares no node
-with probability (1 - 0.8^2)^12, about one in 200,000, and a closer pair hardly ever.
+With 16 trees that start at depth three, a pair at similarity 0.8 shares no node
+with probability (1 - 0.8^3)^16, about one in 100,000, and a closer pair hardly ever.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from skuflow.llm.groups import in_cells, map_cells, with_group_size
 from skuflow.llm.words import mix, shingle_sets, texts
 from skuflow.session import cut_lineage
 
-#: Independent trees, minwise tokens kept per document (two for each tree's first levels), and the deepest level.
-TREES, MINWISE, MAX_DEPTH = 12, 32, 4
+#: Independent trees, their first and deepest levels, and minwise tokens kept per document, so that no two trees start alike.
+TREES, FIRST_DEPTH, MAX_DEPTH = 16, 3, 6
+MINWISE = TREES * FIRST_DEPTH
 #: Nodes of up to this many distinct sets are compared exhaustively.
-NODE_SIZE = 1024
+NODE_SIZE = 2048
 
 _ODD = mix(np.arange(1, MINWISE + 1, dtype=np.uint64)) | np.uint64(1)
 _ADD = mix(np.arange(1001, MINWISE + 1001, dtype=np.uint64))
@@ -69,9 +70,9 @@ def _tree_nodes(sets: DataFrame, node_size: int) -> DataFrame:
     def token(position: Column) -> Column:
         return F.element_at("minwise", position)
 
-    roots = F.array(*[F.xxhash64(F.lit(t), token(F.lit(2 * t + 1)), token(F.lit(2 * t + 2))) for t in range(TREES)])
+    roots = F.array(*[F.xxhash64(F.lit(t), *[token(F.lit(FIRST_DEPTH * t + k + 1)) for k in range(FIRST_DEPTH)]) for t in range(TREES)])
     rows, ended = sets.select("set_id", F.explode(roots).alias("node")), None
-    for depth in range(2, MAX_DEPTH + 1):
+    for depth in range(FIRST_DEPTH, MAX_DEPTH + 1):
         level = cut_lineage(with_group_size(rows, "node", "set_id"))
         large = level.filter(F.col("members") > node_size)
         last = depth == MAX_DEPTH or large.isEmpty()
