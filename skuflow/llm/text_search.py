@@ -83,7 +83,7 @@ def _search_shard(queries: Queries, ids: np.ndarray, items: list[bytes], best: t
     sizes = np.bincount(word, minlength=len(queries.vocabulary))
     starts = np.cumsum(sizes) - sizes
 
-    frequent = np.flatnonzero(sizes > max(8, n // 50))
+    frequent = np.flatnonzero(sizes > max(8, n // 8))
     column = np.full(len(sizes), -1)
     column[frequent] = np.arange(len(frequent))
     own = column[word] >= 0
