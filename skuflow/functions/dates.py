@@ -16,7 +16,8 @@ FIRST_YEAR_OF_LAST_CENTURY = 2069
 
 
 def _parsed(c: Column) -> Column:
-    parsed = F.try_to_date(c, ORDER_DATE_PATTERN)
+    # The date pattern alone would take a day of three digits.
+    parsed = F.when(c.rlike(r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"), F.try_to_date(c, ORDER_DATE_PATTERN))
     return F.when(F.year(parsed) >= FIRST_YEAR_OF_LAST_CENTURY, F.add_months(parsed, -1200)).otherwise(parsed)
 
 

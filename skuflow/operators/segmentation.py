@@ -109,9 +109,11 @@ def cumulative_revenue_share(sales: DataFrame, inventory: DataFrame, buckets: in
 def abc_label(running: str = "_running", total: str = "_total", a: float = 0.8, b: float = 0.95):
     """A up to share ``a``, B up to ``b``, C beyond; compared exactly in decimals.
 
-    A zero total (no share) is C.
+    A zero total (no share) is C. With a negative total the share is that of the
+    negated amounts.
     """
-    run, tot = F.col(running), F.col(total)
+    run = F.when(F.col(total) < 0, -F.col(running)).otherwise(F.col(running))
+    tot = F.abs(F.col(total))
     defined = tot != 0
     return (F.when(defined & (run <= tot * F.lit(Decimal(str(a)))), ABC_LABELS[0])
             .when(defined & (run <= tot * F.lit(Decimal(str(b)))), ABC_LABELS[1])

@@ -15,18 +15,18 @@ from .. import schemas
 from ..functions.dates import parse_order_date as parse_order_date_expr
 from ..functions.parsing import parse_money, parse_number, rescale_quantity as rescale_expr, stock_value as value_expr
 from ..operators import cleaning
-from ..session import run_path
+from ..session import cut_lineage, run_path
 from ..sources import tables
 from ..sources.sinks import append_table, read_csv, write_csv
 from .common import INVENTORY_CTE, SALES_CTE, inventory, sales, with_ctes
 
 
 def _write_table(df: DataFrame, table: str, schema) -> DataFrame:
-    """Overwrite ``table`` with ``df`` in one job and return the table read back.
+    """Overwrite ``table`` with ``df`` and return the table read back.
 
-    A value that fails to clean fails the job before its commit, so nothing is written.
+    The rows are computed first, so a value that fails to clean leaves the old table as it was.
     """
-    df.write.mode("overwrite").parquet(table)
+    cut_lineage(df).write.mode("overwrite").parquet(table)
     return df.sparkSession.read.schema(schema).parquet(table)
 
 
@@ -35,6 +35,16 @@ def clean_sales(spark: SparkSession, data_dir: str, table: str | None = None) ->
     return _write_table(sales(spark, data_dir), table or run_path(spark, "sales"), schemas.SALES)
 
 
+def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales line once, with how many export rows it had and when it was first exported.
+
+    Exact copies and lines sent again in a later export agree in every cleaned column.
+    """
+    lines = sales(spark, data_dir, keep=("exported_at",))
+    columns = [c for c in lines.columns if c != "exported_at"]
+    return lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"), F.min("exported_at").alias("first_exported_at"))
+
+
 def clean_inventory(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the typed inventory table cleaned from the raw stock export; return it."""
     return _write_table(inventory(spark, data_dir), table or run_path(spark, "inventory"), schemas.INVENTORY)

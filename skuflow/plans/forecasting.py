@@ -13,8 +13,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 
 from pyspark import StorageLevel
@@ -22,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .. import __version__, schemas
+from .. import schemas
 from ..operators import features as feat
 from ..operators import models as M
 from ..operators import search, splits
-from ..session import run_path, shared_root, table_path
+from ..operators import segmentation as seg
+from ..session import cut_lineage, run_path
 from ..sources.sinks import append_load, write_csv
 from .common import inventory, sales
 from .features import TARGET, features_for
@@ -131,45 +130,14 @@ _PRESETS = {
 }
 
 
-def input_version(spark: SparkSession, data_dir: str, names=("order_lines",)) -> list:
-    """A version of the input files from their metadata only: count, total size, newest change and a hash.
-
-    One aggregate row, however many files the inputs hold.
-    """
-    files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
-    row = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
-                    F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()[0]
-    return [str(v) for v in row]
-
-
-def stored_search(spark: SparkSession, data_dir: str, grain: str, kind: str, grid: dict, run) -> DataFrame:
-    """A search result, stored under the shared folder and reused while inputs and settings are unchanged.
-
-    The key is the package version, the inputs' version, the grain, the kind of
-    search and its grid;
-    the backtests and the model summary repeat the searches, and a search costs
-    many model fits.
-    """
-    key = json.dumps([__version__, input_version(spark, data_dir), grain, kind, grid], sort_keys=True, default=str)
-    path = f"{shared_root(spark)}/skuflow/searches/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        pass
-    run(fold_vectors(spark, data_dir, grain)).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def forest_search(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     grid = _PRESETS[grain][2]
-    return stored_search(spark, data_dir, grain, "forest_grid", grid,
-                         lambda vectors: search.forest_grid_search(spark, vectors, grid))
+    return search.forest_grid_search(spark, fold_vectors(spark, data_dir, grain), grid)
 
 
 def boosting_search(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     grid = _PRESETS[grain][3]
-    return stored_search(spark, data_dir, grain, "boosting_random_50", grid,
-                         lambda vectors: search.boosting_random_search(spark, vectors, grid))
+    return search.boosting_random_search(spark, fold_vectors(spark, data_dir, grain), grid)
 
 
 def grid_search_forest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +192,25 @@ def backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(spark, data_dir, "monthly")
 
 
+def forecast_accuracy_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the preset forests per grain and ABC-XYZ class pair, to show which segments they serve worst.
+
+    Each test row counts once under its SKU's classes; SKUs without classes are 'unclassified'.
+    """
+    classes = cut_lineage(seg.abc_xyz(sales(spark, data_dir), inventory(spark, data_dir)).dropDuplicates(["sku_id"]))
+    tests = [fit(spark, data_dir).select(F.lit(grain).alias("grain"), "sku_id", F.col("order_quantity").alias("y"),
+                                         (F.col("predicted_quantity") - F.col("order_quantity")).alias("error"))
+             for grain, fit in (("weekly", fit_random_forest_weekly), ("monthly", fit_random_forest_monthly))]
+    kinds = [F.coalesce(c, F.lit("unclassified")).alias(c) for c in ("abc_category", "xyz_category")]
+    errors = (tests[0].unionByName(tests[1]).join(classes, "sku_id", "left").groupBy("grain", *kinds)
+              .agg(F.count(F.lit(1)).alias("test_rows"), F.avg("y").alias("mean_quantity"),
+                   F.avg(F.col("error") * F.col("error")).alias("mse"), F.var_pop("y").alias("_variance")))
+    # Equal labels leave no variance to explain: 1 if they are all met, else 0.
+    r2 = F.when(F.col("_variance") > 0, 1 - F.col("mse") / F.col("_variance")).otherwise((F.col("mse") == 0).cast("double"))
+    return errors.select("grain", "abc_category", "xyz_category", "test_rows", "mean_quantity", "mse",
+                         F.sqrt("mse").alias("rmse"), r2.alias("r2"))
+
+
 def model_summary(spark: SparkSession, data_dir: str, grain: str = "weekly") -> DataFrame:
     """The preset forest's parameters, its feature names in order and the best searched forest setting.
 
@@ -239,8 +226,7 @@ def model_summary(spark: SparkSession, data_dir: str, grain: str = "weekly") ->
     encoder = pipeline.stages[0]
     names = [*M.feature_columns(g), *[f"warehouse_id_{v}" for v in encoder.labels]]
     out = [("parameter", p.name, str(v)) for p, v in sorted(model.extractParamMap().items(), key=lambda kv: kv[0].name)]
-    out += [("parameter", "min_rows_to_split", str(preset.min_rows_to_split)),
-            ("parameter", "num_features", str(model.numFeatures))]
+    out += [("parameter", "num_features", str(model.numFeatures))]
     out += [("feature", str(i), n) for i, n in enumerate(names)]
     best = best_setting(forest_search(spark, data_dir, grain))
     out += [("best_setting", k, str(v)) for k, v in best.items() if k != "is_best"]

@@ -99,8 +99,8 @@ shares AS (
 abc AS (
     SELECT sku_id, CAST(revenue_cents AS DOUBLE) AS revenue_per_id,
            CAST(running AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS cumulative_percentage,
-           CASE WHEN total <> 0 AND running * 5 <= total * 4 THEN 'A'
-                WHEN total <> 0 AND running * 20 <= total * 19 THEN 'B'
+           CASE WHEN total <> 0 AND running * SIGN(total) * 5 <= ABS(total) * 4 THEN 'A'
+                WHEN total <> 0 AND running * SIGN(total) * 20 <= ABS(total) * 19 THEN 'B'
                 ELSE 'C' END AS abc_category
     FROM shares
 )"""

@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..session import run_path
+from ..session import run_path, table_path
 from ..streaming import jobs
 from .common import inventory
 
 
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales export as a stream, whether it is stored as one file or as a folder of files."""
+    path = table_path(data_dir, "order_lines")
+    spark.read.schema(schemas.ORDER_LINES).parquet(path)  # fails if there is no such table
+    # A stream takes a plain path for a folder; a pattern may also match a file.
+    return jobs.export_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def _twice(start) -> None:
     for _ in range(2):
         query = start()
@@ -26,14 +34,14 @@ def _twice(start) -> None:
 def sales_stream_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The sales table the stream ingest writes: every line with its batch and export time."""
     base = base or run_path(spark, "sales_stream")
-    _twice(lambda: jobs.start_sales_ingest(jobs.export_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
+    _twice(lambda: jobs.start_sales_ingest(_exports(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.schema(schemas.STREAM_SALES).parquet(f"{base}/table")
 
 
 def streaming_weekly_demand(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Weekly demand per series as kept current by the stream."""
     base = base or run_path(spark, "weekly_demand_stream")
-    _twice(lambda: jobs.start_weekly_demand(jobs.export_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
+    _twice(lambda: jobs.start_weekly_demand(_exports(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
     return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select(
         "sku_id", "warehouse_id", "year", "month", "week", "order_quantity")
 
@@ -41,7 +49,7 @@ def streaming_weekly_demand(spark: SparkSession, data_dir: str, base: str | None
 def streaming_sku_revenue(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Revenue per SKU as kept current by the stream."""
     base = base or run_path(spark, "sku_revenue_stream")
-    _twice(lambda: jobs.start_sku_revenue(jobs.export_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
+    _twice(lambda: jobs.start_sku_revenue(_exports(spark, data_dir), f"{base}/table", f"{base}/checkpoint"))
     return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select("sku_id", "revenue_per_id")
 
 
@@ -49,7 +57,7 @@ def streaming_abc_xyz(spark: SparkSession, data_dir: str, base: str | None = Non
     """The ABC/XYZ classes as recomputed by the stream after its last batch."""
     base = base or run_path(spark, "abc_xyz_stream")
     inv = inventory(spark, data_dir)
-    _twice(lambda: jobs.start_abc_xyz(jobs.export_stream(spark, data_dir), inv, f"{base}/table", f"{base}/state",
+    _twice(lambda: jobs.start_abc_xyz(_exports(spark, data_dir), inv, f"{base}/table", f"{base}/state",
                                       f"{base}/checkpoint"))
     return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select(
         "sku_id", "abc_category", "xyz_category")

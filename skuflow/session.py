@@ -68,16 +68,6 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The configured shared folder itself (``spark.checkpoint.dir``), common to every application.
-
-    ``shared_dir`` is a per-application folder below it; results meant to be
-    reused across applications (stored searches) live here.
-    """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return configured.rstrip("/") if configured else shared_dir(spark)
-
-
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-scoped location under the shared folder, for tables a job creates."""
     return f"{shared_dir(spark)}/skuflow/{name}-{uuid.uuid4().hex[:12]}"

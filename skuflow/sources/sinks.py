@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.cleaning import BLANK_HEADER
+from ..session import cut_lineage
 
 LOAD_COLUMN = "load_id"
 
@@ -58,8 +59,9 @@ def append_load(df: DataFrame, table: str, schema: StructType | None = None) ->
 
 def read_loads(spark, table: str, schema: StructType, load_id: str | None = None) -> DataFrame:
     """The table's rows (optionally only one load's), in schema column order."""
-    df = spark.read.schema(StructType(list(schema.fields))).option("basePath", table).parquet(
-        table if load_id is None else f"{table}/{LOAD_COLUMN}={load_id}")
+    df = spark.read.schema(StructType([*schema.fields, StructField(LOAD_COLUMN, StringType())])).parquet(table)
+    if load_id is not None:  # a load without rows has no folder, so it is picked by its column
+        df = df.where(F.col(LOAD_COLUMN) == load_id)
     return df.select([f.name for f in schema.fields])
 
 
@@ -88,9 +90,16 @@ CSV_OPTIONS = {
 }
 
 
+#: What the reader gives for quoted empty text, to tell it from null; no export holds a NUL character.
+_EMPTY = "\0empty"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite the CSV folder at ``path`` with ``df``, one header line per file."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Overwrite the CSV folder at ``path`` with ``df``, one header line per file.
+
+    The rows are computed first, so a value that fails leaves the old folder as it was.
+    """
+    cut_lineage(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark, path: str, schema: StructType | None = None, text: bool = False) -> DataFrame:
@@ -98,10 +107,13 @@ def read_csv(spark, path: str, schema: StructType | None = None, text: bool = Fa
 
     With ``text`` every column is read as a string and then cast to ``schema``.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("multiLine", "true")
-    if schema is None:
-        return reader.csv(path)
-    if text:
-        as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-        return conform_to_schema(reader.schema(as_text).csv(path), schema)
-    return reader.schema(schema).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY).option("mode", "FAILFAST").option("multiLine", "true")
+
+    def rows(own: StructType | None) -> DataFrame:
+        df = (reader if own is None else reader.schema(own)).csv(path)
+        return df.select([F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) if kind == "string"
+                          else F.col(f"`{c}`") for c, kind in df.dtypes])
+
+    if schema is not None and text:
+        return conform_to_schema(rows(StructType([StructField(f.name, StringType(), True) for f in schema.fields])), schema)
+    return rows(schema)

@@ -32,7 +32,7 @@ from ..operators.features import WEEKLY, period_demand, with_periods
 VERSION = "batch_id"
 
 
-def export_stream(spark: SparkSession, folder: str, pattern: str = "order_lines*.parquet",
+def export_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                   max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Stream the sales export files (matching ``pattern``) that land in ``folder``.
 
