@@ -128,8 +128,9 @@ def _full_sets(documents: DataFrame, examples: DataFrame, n_words: int) -> DataF
                 [pa.array([_set_id(s) for s in sets], pa.int64()),
                  pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())], ["set_id", "tokens"])
 
+    # The ids grow with the corpus, so they are merged at any size and never broadcast.
     wanted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
-        examples.select("doc_id"), "doc_id", "left_semi").select("text")
+        examples.select("doc_id").hint("merge"), "doc_id", "left_semi").select("text")
     return wanted.mapInArrow(run, "set_id long, tokens binary").join(
         examples.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
