@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import period_columns
+from ..session import cut_lineage
 
 SERIES = ("sku_id", "warehouse_id")
 
@@ -140,12 +141,12 @@ def series_means(rows: DataFrame) -> DataFrame:
 def impute_zero_demand(rows: DataFrame) -> DataFrame:
     """Replace each quantity of exactly 0 with its series' mean quantity.
 
-    Rows lacking a series key are left out. The means are a grouped aggregate
-    joined back on the series key (the lines stay on the left, so adaptive
-    execution can split a hot series across tasks).
+    Rows lacking a series key are left out. The means are written first: adaptive
+    execution splits a hot series across tasks only if nothing but the join
+    needs its rows together.
     """
     keyed = rows.where(F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull())
-    joined = keyed.join(series_means(keyed), list(SERIES), "left")
+    joined = keyed.join(cut_lineage(series_means(keyed)), list(SERIES), "left")
     q = F.col("order_quantity")
     return joined.withColumn("order_quantity", F.when(q == 0, F.col("_series_mean")).otherwise(q)).select(*rows.columns)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .features import Grain, grain_of
+from .trees import check_size, forest_prediction
 
 LABEL = "order_quantity"
 PREDICTION = "predicted_quantity"
@@ -26,7 +27,7 @@ FEATURES = "features"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Random-forest settings. ``min_rows_to_split`` has no MLlib counterpart; searches apply it by pruning."""
+    """Random-forest settings. MLlib has no ``min_rows_to_split``; fitted trees are cut back to it."""
 
     num_trees: int = 250
     max_depth: int = 9
@@ -119,19 +120,28 @@ def training_partitions(rows: int, parallelism: int) -> int:
     return max(parallelism, -(-rows // MAX_ROWS_PER_PARTITION))
 
 
-def fit_and_predict(train: DataFrame, test: DataFrame, grain: Grain | str, estimator,
+def fit_and_predict(train: DataFrame, test: DataFrame, grain: Grain | str,
+                    settings: ForestSettings | BoostingSettings,
                     keep: list[str]) -> tuple[DataFrame, PipelineModel]:
-    """Encode over both sets, fit ``estimator`` on ``train`` and score ``test``.
+    """Encode over both sets, fit a model with ``settings`` on ``train`` and score ``test``.
 
     Returns the scored rows (``keep`` columns plus the prediction) and the fitted pipeline.
     """
+    is_forest = isinstance(settings, ForestSettings)
+    if is_forest:
+        check_size(settings.num_trees, settings.max_depth)
     encoder = fit_encoder(train.unionByName(test), grain)
     vectors = encoder.transform(train).select(FEATURES, LABEL)
     parallelism = train.sparkSession.sparkContext.defaultParallelism
     train_vec = vectors.repartition(training_partitions(vectors.count(), parallelism)).persist()
     try:
-        model = estimator.fit(train_vec)
+        model = (forest(settings) if is_forest else boosted_trees(settings)).fit(train_vec)
     finally:
         train_vec.unpersist()
-    scored = model.transform(encoder.transform(test)).select(*keep, F.col(PREDICTION).cast("double").alias(PREDICTION))
+    encoded = encoder.transform(test)
+    if is_forest:
+        prediction = forest_prediction(train.sparkSession, model, FEATURES, settings.min_rows_to_split)
+        scored = encoded.select(*keep, prediction.alias(PREDICTION))
+    else:
+        scored = model.transform(encoded).select(*keep, PREDICTION)
     return scored, PipelineModel(stages=[*encoder.stages, model])

@@ -1,19 +1,10 @@
 """Global orders computed without a single-partition window.
 
-A window with no ``partitionBy`` sends every row to one task. The helpers here
-give the same answers while every task holds a bounded slice:
-
-* ``descending_running_total`` collapses ties to one row per distinct value,
-  cuts the value range into buckets by approximate quantiles, sums each bucket,
-  turns the small bucket table into offsets and finishes with a window
-  partitioned by bucket.
-* ``global_row_number`` numbers rows in a total order whose leading columns are
-  a coarse key (a period) and whose next column is a finer key (a SKU): it counts
-  rows per (coarse, fine) pair, turns the counts into offsets, and numbers the
-  rows within each (coarse, fine) group.
-
-Only the bucket bounds (a fixed number of values) reach the driver; the offset
-tables have one row per bucket or per period and are broadcast.
+A window with no ``partitionBy`` sends every row to one task. Here the rows are
+dealt into ranges of the order and written once, each with the number of its
+range. One row per range turns into offsets, and a window partitioned by range
+does the rest. The number of ranges follows the session's shuffle partitions,
+so it grows with the cluster, and no values reach the driver.
 """
 
 from __future__ import annotations
@@ -21,21 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 
-def _bucket_expr(value: Column, bounds: list[float]) -> Column:
-    """0 for values at or below the first bound, ..., len(bounds) above the last.
+_RANGE = "_range"
 
-    Depends only on the value, so ties share a bucket, and it is monotone in the value.
-    """
-    expr = F.lit(0)
-    for b in bounds:
-        expr = expr + F.when(value > F.lit(b), 1).otherwise(0)
-    return expr
+
+def _in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows, written in ranges of ``order`` that are numbered in that order."""
+    return cut_lineage(df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+
+
+def _before(total: str) -> Column:
+    """Sum of ``total`` over the ranges before each one; one row per range, so one task does it."""
+    return F.sum(total).over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1))
 
 
 def descending_running_total(df: DataFrame, value_col: str, out_col: str = "running_total",
-                             total_col: str = "grand_total", buckets: int = 64,
-                             relative_error: float = 0.001) -> DataFrame:
+                             total_col: str = "grand_total") -> DataFrame:
     """Adds, per row, the sum of ``value_col`` over all rows whose value is >= its own, and the grand total.
 
     This is ``sum(v) over (order by v desc)`` with the default RANGE frame, so
@@ -43,65 +36,28 @@ def descending_running_total(df: DataFrame, value_col: str, out_col: str = "runn
     decimal columns: no result depends on the order of additions.
     """
     v = F.col(value_col)
-    levels = (df.where(v.isNotNull()).groupBy(value_col)
-              .agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_level_sum", v * F.col("_n")))
-    bounds: list[float] = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        quantiles = levels.select(v.cast("double").alias("_v")).approxQuantile("_v", probs, relative_error)
-        bounds = sorted(set(quantiles))
-    levels = levels.withColumn("_bucket", _bucket_expr(v.cast("double"), bounds))
-    per_bucket = levels.groupBy("_bucket").agg(F.sum("_level_sum").alias("_bucket_sum"))
-    zero = F.lit(0).cast(per_bucket.schema["_bucket_sum"].dataType)
-    # One row per bucket (at most ``buckets``), so this unpartitioned window and the broadcast are bounded.
-    everything = Window.orderBy(F.col("_bucket")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_sum").over(above), zero).alias("_offset"),
-        F.sum("_bucket_sum").over(everything).alias(total_col),
-    )
-    within = Window.partitionBy("_bucket").orderBy(v.desc())
-    running = (levels.join(F.broadcast(offsets), "_bucket")
+    levels = _in_ranges(df.where(v.isNotNull()).groupBy(value_col).agg((v * F.count(F.lit(1))).alias("_level_sum")),
+                        [v.desc()])
+    per_range = levels.groupBy(_RANGE).agg(F.sum("_level_sum").alias("_range_sum"))
+    zero = F.lit(0).cast(per_range.schema["_range_sum"].dataType)
+    everything = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = per_range.select(_RANGE, F.coalesce(_before("_range_sum"), zero).alias("_offset"),
+                               F.sum("_range_sum").over(everything).alias(total_col))
+    within = Window.partitionBy(_RANGE).orderBy(v.desc())
+    running = (levels.join(F.broadcast(offsets), _RANGE)
                .select(v, (F.col("_offset") + F.sum("_level_sum").over(within)).alias(out_col), total_col))
     return df.join(running, value_col, "left")
 
 
-def global_row_number(df: DataFrame, coarse: list[str], fine: str, rest: list[str],
-                      out_col: str = "position") -> DataFrame:
-    """Adds the 1-based row number in the order (``coarse``..., ``fine``, ``rest``...), nulls first.
+def global_row_number(df: DataFrame, order: list[str], out_col: str = "position") -> DataFrame:
+    """Adds the 1-based row number in the order of the columns ``order``, nulls first.
 
     Strings compare by code point. Rows equal on every ordering column get
     distinct numbers in an arbitrary order among themselves.
     """
-    pair = coarse + [fine]
-    counts = df.groupBy(*pair).agg(F.count(F.lit(1)).alias("_pair_rows"))
-    # Rows per coarse key: one row per period, bounded by the calendar, not by the data.
-    per_coarse = counts.groupBy(*coarse).agg(F.sum("_pair_rows").alias("_coarse_rows"))
-    before_coarse = Window.orderBy(*[F.col(c).asc_nulls_first() for c in coarse]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    coarse_offsets = per_coarse.select(
-        *coarse, F.coalesce(F.sum("_coarse_rows").over(before_coarse), F.lit(0)).alias("_coarse_offset"))
-    before_pair = Window.partitionBy(*coarse).orderBy(F.col(fine).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    pair_offsets = counts.select(
-        *pair, F.coalesce(F.sum("_pair_rows").over(before_pair), F.lit(0)).alias("_pair_offset"))
-    pair_offsets = null_safe_join(pair_offsets, F.broadcast(coarse_offsets), coarse)
-    numbered = null_safe_join(df, pair_offsets, pair)
-    within = Window.partitionBy(*pair).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
-    return numbered.withColumn(
-        out_col,
-        F.col("_coarse_offset") + F.col("_pair_offset") + F.row_number().over(within).cast("long"),
-    ).drop("_coarse_offset", "_pair_offset")
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` with null keys equal to each other; key columns kept once, from the left."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    rows = _in_ranges(df, keys)
+    offsets = (rows.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_rows"))
+               .select(_RANGE, F.coalesce(_before("_rows"), F.lit(0)).alias("_offset")))
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(_RANGE).orderBy(*keys))
+    return rows.join(F.broadcast(offsets), _RANGE).withColumn(out_col, number).select(*df.columns, out_col)

@@ -86,22 +86,21 @@ def revenue_with_inventory(sales: DataFrame, inventory: DataFrame, distinct_skus
         "sku_id", "sold_sku_id", F.col("revenue_cents").cast("double").alias("revenue_per_id"))
 
 
-def _shares(joined_cents: DataFrame, buckets: int = 64) -> DataFrame:
+def _shares(joined_cents: DataFrame) -> DataFrame:
     # One row per inventory row or sold SKU; the ranking reads it three times.
-    ranked = descending_running_total(cut_lineage(joined_cents), "revenue_cents", "_running", "_total",
-                                      buckets=buckets)
+    ranked = descending_running_total(cut_lineage(joined_cents), "revenue_cents", "_running", "_total")
     return ranked.withColumn(
         "cumulative_percentage",
         F.try_divide(F.col("_running").cast("double"), F.col("_total").cast("double")))
 
 
-def cumulative_revenue_share(sales: DataFrame, inventory: DataFrame, buckets: int = 64) -> DataFrame:
+def cumulative_revenue_share(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Running share of total revenue over the revenue-inventory rows, largest revenue first.
 
     A row's share is the revenue of all rows with revenue >= its own over the
     total, so ties share one value; a zero total gives null shares.
     """
-    shares = _shares(revenue_with_inventory_cents(sales, inventory), buckets)
+    shares = _shares(revenue_with_inventory_cents(sales, inventory))
     return shares.select("sku_id", F.col("revenue_cents").cast("double").alias("revenue_per_id"),
                          "cumulative_percentage")
 
@@ -121,18 +120,18 @@ def abc_label(running: str = "_running", total: str = "_total", a: float = 0.8,
 
 
 def abc_classification(sales: DataFrame, inventory: DataFrame, a: float = 0.8, b: float = 0.95,
-                       distinct_skus: bool = False, buckets: int = 64) -> DataFrame:
+                       distinct_skus: bool = False) -> DataFrame:
     """Revenue class per row of the revenue-inventory join.
 
     Columns: sku_id, revenue_per_id, cumulative_percentage, abc_category.
     """
-    return abc_from_revenue(revenue_cents(sales), inventory, a, b, distinct_skus, buckets)
+    return abc_from_revenue(revenue_cents(sales), inventory, a, b, distinct_skus)
 
 
 def abc_from_revenue(revenue: DataFrame, inventory: DataFrame, a: float = 0.8, b: float = 0.95,
-                     distinct_skus: bool = False, buckets: int = 64) -> DataFrame:
+                     distinct_skus: bool = False) -> DataFrame:
     """``abc_classification`` from per-SKU totals (sku_id, revenue_cents)."""
-    shares = _shares(join_revenue(revenue, inventory, distinct_skus), buckets)
+    shares = _shares(join_revenue(revenue, inventory, distinct_skus))
     return shares.select(
         "sku_id",
         F.col("revenue_cents").cast("double").alias("revenue_per_id"),

@@ -1,8 +1,8 @@
 """Ordered train/test splits, contiguous cross-validation folds and warehouse one-hot columns.
 
 The feature rows are put in one total order (period, then SKU, then warehouse)
-with ``ordering.global_row_number``, which numbers rows per (period, SKU) group
-after turning per-group counts into offsets. The first 75% of positions train;
+with ``ordering.global_row_number``, which numbers the rows of each range of the
+order after turning the ranges' counts into offsets. The first 75% of positions train;
 folds are consecutive blocks of the training positions. Only row counts reach
 the driver.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
 from .features import Grain, grain_of
 from .ordering import global_row_number
 
@@ -20,7 +19,7 @@ from .ordering import global_row_number
 def ordered_positions(features: DataFrame, grain: Grain | str) -> DataFrame:
     """Adds ``position``: the 1-based rank by period, then sku_id, then warehouse_id."""
     g = grain_of(grain)
-    return global_row_number(features, list(g.periods), "sku_id", ["warehouse_id"], "position")
+    return global_row_number(features, [*g.periods, "sku_id", "warehouse_id"], "position")
 
 
 def train_size(n: int, train_fraction: float = 0.75) -> int:
@@ -35,14 +34,9 @@ def ordered_split(features: DataFrame, grain: Grain | str, train_fraction: float
 
 def ordered_split_with_size(features: DataFrame, grain: Grain | str,
                             train_fraction: float = 0.75) -> tuple[DataFrame, int]:
-    """``ordered_split`` and the number of training rows.
-
-    The feature rows are materialised once, since the count and the three
-    branches of the numbering all read them.
-    """
-    features = cut_lineage(features)
-    positioned = ordered_positions(features, grain)
-    cut = train_size(features.count(), train_fraction)
+    """``ordered_split`` and the number of training rows."""
+    positioned = ordered_positions(features, grain)  # reads rows already written, so counting them is cheap
+    cut = train_size(positioned.count(), train_fraction)
     return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test")), cut
 
 

@@ -43,7 +43,7 @@ def _forecast(spark: SparkSession, data_dir: str, grain: feat.Grain, year: int,
     if train.limit(1).count() == 0:
         raise ValueError("no training rows before the target period")
     keys = [*feat.SERIES, *grain.periods]
-    predictions, _ = M.fit_and_predict(train, score, grain, M.forest(settings), keys)
+    predictions, _ = M.fit_and_predict(train, score, grain, settings, keys)
     predictions = predictions.persist(StorageLevel.MEMORY_AND_DISK)
     out = output or run_path(spark, f"forecast_{grain.name}")
     write_csv(predictions, f"{out}/predictions_csv")
@@ -85,30 +85,30 @@ def ordered_rows(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     return splits.ordered_split(features_for(spark, data_dir, grain), grain).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit(spark: SparkSession, data_dir: str, grain: str, estimator) -> DataFrame:
+def _fit(spark: SparkSession, data_dir: str, grain: str, settings) -> DataFrame:
     g = feat.grain_of(grain)
     rows = ordered_rows(spark, data_dir, grain)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     keys = [*feat.SERIES, *g.periods, M.LABEL]
-    scored, _ = M.fit_and_predict(train, test, g, estimator, keys)
+    scored, _ = M.fit_and_predict(train, test, g, settings, keys)
     return scored
 
 
 def fit_random_forest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit(spark, data_dir, "weekly", M.forest(M.FOREST_WEEKLY))
+    return _fit(spark, data_dir, "weekly", M.FOREST_WEEKLY)
 
 
 def fit_random_forest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit(spark, data_dir, "monthly", M.forest(M.FOREST_MONTHLY))
+    return _fit(spark, data_dir, "monthly", M.FOREST_MONTHLY)
 
 
 def fit_boosted_trees_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit(spark, data_dir, "weekly", M.boosted_trees(M.BOOSTING_WEEKLY))
+    return _fit(spark, data_dir, "weekly", M.BOOSTING_WEEKLY)
 
 
 def fit_boosted_trees_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit(spark, data_dir, "monthly", M.boosted_trees(M.BOOSTING_MONTHLY))
+    return _fit(spark, data_dir, "monthly", M.BOOSTING_MONTHLY)
 
 
 def fold_vectors(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
@@ -177,9 +177,8 @@ def backtest(spark: SparkSession, data_dir: str, grain: str, report: str | None
         StructType([StructField("model", StringType()), StructField("best_setting", StringType())]),
     ).write.mode("overwrite").parquet(f"{out}/best_settings")
     parts = []
-    for name, estimator in (("random_forest", M.forest(forest_preset)),
-                            ("boosted_trees", M.boosted_trees(boosting_preset))):
-        scored = _fit(spark, data_dir, grain, estimator)
+    for name, settings in (("random_forest", forest_preset), ("boosted_trees", boosting_preset)):
+        scored = _fit(spark, data_dir, grain, settings)
         parts.append(splits.regression_metrics(scored, M.LABEL, M.PREDICTION).select(F.lit(name).alias("model"), "*"))
     return parts[0].unionByName(parts[1])
 
@@ -221,12 +220,13 @@ def model_summary(spark: SparkSession, data_dir: str, grain: str = "weekly") ->
     rows = ordered_rows(spark, data_dir, grain)
     train = rows.where(F.col("split") == "train")
     preset = _PRESETS[grain][0]
-    _, pipeline = M.fit_and_predict(train, rows.where(F.col("split") == "test"), g, M.forest(preset), list(feat.SERIES))
+    _, pipeline = M.fit_and_predict(train, rows.where(F.col("split") == "test"), g, preset, list(feat.SERIES))
     model = pipeline.stages[-1]
     encoder = pipeline.stages[0]
     names = [*M.feature_columns(g), *[f"warehouse_id_{v}" for v in encoder.labels]]
     out = [("parameter", p.name, str(v)) for p, v in sorted(model.extractParamMap().items(), key=lambda kv: kv[0].name)]
-    out += [("parameter", "num_features", str(model.numFeatures))]
+    out += [("parameter", "min_rows_to_split", str(preset.min_rows_to_split)),
+            ("parameter", "num_features", str(model.numFeatures))]
     out += [("feature", str(i), n) for i, n in enumerate(names)]
     best = best_setting(forest_search(spark, data_dir, grain))
     out += [("best_setting", k, str(v)) for k, v in best.items() if k != "is_best"]

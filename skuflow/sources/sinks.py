@@ -1,10 +1,10 @@
 """Writers: validated all-or-nothing appends to Parquet tables, and CSV folders.
 
 Appends go to a table folder in which every load is its own ``load_id=...``
-partition, written by one Spark job. Spark's file commit protocol makes a job's
-files visible only when every task has succeeded, so a load that fails on any
-row (a bad value raises inside the task) leaves the table exactly as before.
-Values are checked inside that same job, so the input is read only once.
+folder. A one-row record in the folder ``<table>_commits`` makes the load part of
+the table, and readers take only the loads recorded there. The record is written
+after every value was checked and every file is in place, so a load that fails or
+stops at any point leaves the table exactly as before.
 """
 
 from __future__ import annotations
@@ -52,16 +52,24 @@ def append_load(df: DataFrame, table: str, schema: StructType | None = None) ->
     """
     rows = conform_to_schema(df, schema) if schema is not None else df
     load_id = uuid.uuid4().hex
-    (rows.withColumn(LOAD_COLUMN, F.lit(load_id))
-     .write.mode("append").partitionBy(LOAD_COLUMN).parquet(table))
+    rows.write.parquet(f"{table}/{LOAD_COLUMN}={load_id}")
+    record = df.sparkSession.range(1, numPartitions=1).select(F.lit(load_id).alias(LOAD_COLUMN))
+    record.write.mode("append").parquet(_commits(table))
     return load_id
 
 
+def _commits(table: str) -> str:
+    """The folder that records the table's committed loads."""
+    return f"{table.rstrip('/')}_commits"
+
+
 def read_loads(spark, table: str, schema: StructType, load_id: str | None = None) -> DataFrame:
     """The table's rows (optionally only one load's), in schema column order."""
     df = spark.read.schema(StructType([*schema.fields, StructField(LOAD_COLUMN, StringType())])).parquet(table)
-    if load_id is not None:  # a load without rows has no folder, so it is picked by its column
-        df = df.where(F.col(LOAD_COLUMN) == load_id)
+    committed = spark.read.schema(f"{LOAD_COLUMN} string").parquet(_commits(table))
+    if load_id is not None:
+        df, committed = (part.where(F.col(LOAD_COLUMN) == load_id) for part in (df, committed))
+    df = df.join(committed, LOAD_COLUMN, "left_semi")
     return df.select([f.name for f in schema.fields])
 
 

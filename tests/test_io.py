@@ -12,7 +12,7 @@ from skuflow import schemas
 from skuflow.operators.cleaning import clean_sales
 from skuflow.sources.batches import BatchLoadError, load_batches, read_batch_table
 from skuflow.sources.objects import object_manifest, object_store_scan
-from skuflow.sources.sinks import append_table, read_csv, write_csv
+from skuflow.sources.sinks import append_table, read_csv, read_loads, write_csv
 
 
 def _export(spark, batches):
@@ -41,6 +41,15 @@ def test_append_is_all_or_nothing(spark, scratch):
     assert append_table(first, table, schemas.SALES).count() == 8
 
 
+def test_stopped_append_is_not_read(spark, scratch):
+    table = f"{scratch}/sales"
+    rows = clean_sales(_export(spark, GOOD))
+    append_table(rows, table, schemas.SALES)
+    rows.write.parquet(f"{table}/load_id=stopped")  # all files written, but not the commit record
+    assert read_loads(spark, table, schemas.SALES).count() == 4
+    assert append_table(rows, table, schemas.SALES).count() == 8
+
+
 def test_batches_load_once_across_restarts(spark, scratch):
     table, ledger = f"{scratch}/t", f"{scratch}/ledger"
     export = _export(spark, GOOD)

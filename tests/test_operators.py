@@ -165,13 +165,21 @@ def test_regression_metrics_example(spark):
     assert splits.regression_metrics(off, "y", "p").first().r2 == 0.0
 
 
-def test_running_total_equals_plain_window(spark):
+@pytest.fixture()
+def many_ranges(spark):
+    """Keep all shuffle partitions, which small data would merge into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_running_total_equals_plain_window(spark, many_ranges):
     rnd = random.Random(7)
     # Heavily tied values, a few negatives and a zero-heavy block.
     values = [Decimal(rnd.choice([0, 0, 0, 5, 10, 10, 25, -3, 100, 7])) + Decimal(rnd.randint(0, 3)) / 100
               for _ in range(3000)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v decimal(38,2)")
-    fast = descending_running_total(df, "v", "run", "tot", buckets=16)
+    fast = descending_running_total(df, "v", "run", "tot")
     plain = df.select("id", F.sum("v").over(Window.orderBy(F.col("v").desc())).alias("run2"),
                       F.sum("v").over(Window.partitionBy(F.lit(1))).alias("tot2"))
     joined = fast.join(plain, "id")
@@ -179,18 +187,39 @@ def test_running_total_equals_plain_window(spark):
     assert joined.count() == 3000
 
 
-def test_global_row_number_equals_row_number(spark):
+def test_global_row_number_equals_row_number(spark, many_ranges):
     rnd = random.Random(3)
     rows = {(rnd.randint(2019, 2021), rnd.randint(1, 3), f"s{rnd.randint(0, 40):02d}", f"W{rnd.randint(0, 5)}")
             for _ in range(1500)}
     df = spark.createDataFrame(list(rows), "year int, month int, sku_id string, warehouse_id string")
-    fast = global_row_number(df, ["year", "month"], "sku_id", ["warehouse_id"])
+    fast = global_row_number(df, ["year", "month", "sku_id", "warehouse_id"])
     plain = df.withColumn("p2", F.row_number().over(Window.orderBy("year", "month", "sku_id", "warehouse_id")))
     joined = fast.join(plain, ["year", "month", "sku_id", "warehouse_id"])
     assert joined.count() == len(rows)
     assert joined.where(F.col("position") != F.col("p2")).count() == 0
 
 
+def test_hot_series_is_split_across_tasks(spark):
+    """One series holds a third of the lines; its zeros still become the series mean."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key) for key in settings}
+    sku = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 997))
+    lines = spark.range(0, 120_000, numPartitions=8).select(
+        sku.alias("sku_id"), F.lit("W").alias("warehouse_id"), (F.col("id") % 2 * 4).cast("double").alias("order_quantity"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        imputed = feat.impute_zero_demand(lines)
+        quantities = {r.order_quantity for r in imputed.collect() if r.sku_id == "hot"}
+        assert quantities == {2.0, 4.0}
+        assert "skew=true" in imputed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_period_split_with_all_history(spark):
     rows = spark.createDataFrame([(2021, 10, 40), (2022, 3, 9), (2022, 4, 14), (2022, 3, 10)], "year int, month int, week int")
     got = {(r.year, r.week): r.split for r in feat.period_split(rows, feat.WEEKLY, 2022, 3, 10, history="all").collect()}
