@@ -25,7 +25,7 @@ def test_no_python_udfs(spark, sf001, job):
 
 def test_running_share_has_no_single_partition_window_over_rows(spark, sf001):
     plan = _plan(segmentation.cumulative_revenue_share(spark, sf001))
-    # The only unpartitioned windows run over the per-bucket table (at most 64 rows).
+    # The only unpartitioned windows run over the offsets, one row per range.
     for line in plan.splitlines():
         if "SinglePartition" in line:
             assert "Exchange" in line
