@@ -1,10 +1,10 @@
 """Exact best documents for text queries by BM25.
 
 Documents are indexed in shards as tasks read them. Each shard keeps, per block
-of documents, the greatest weight that a frequent word has there. A document is
-scored in full only if its rare words and those block maxima together could lift
-it above the query's best ``k`` so far (block-max WAND). Word statistics are
-those of all documents, so the shards' results merge exactly.
+of documents, the greatest weight that a frequent word has there. A block is
+scored in full only if its rare words and those maxima together could lift a
+document above the query's best ``k`` so far (block-max WAND). Word statistics
+are those of all documents, so the shards' results merge exactly.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from skuflow.llm.words import ALPHANUMERIC, LOWER, portions, texts, word_hashes
 K1, B = 1.2, 0.75
 #: Documents, and bytes of text, in a shard; documents in a block; queries scored at a time.
 SHARD, SHARD_BYTES, BLOCK, QUERIES = 8192, 1 << 25, 64, 128
+#: Most words of a shard that have block maxima. The others are scored through their postings.
+FREQUENT = 512
 #: Text of the queries that each pass over the documents answers. Every task holds it as a word table.
 PASS_BYTES = 1 << 25
 
@@ -77,20 +79,24 @@ def _search_shard(queries: Queries, ids: np.ndarray, items: list[bytes], best: t
     """Bring ``best`` up to date with the shard's documents."""
     document, word, count, lengths = word_counts(items, queries.vocabulary)
     impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[document] / queries.mean_length))
-    n, n_blocks = len(items), -(-len(items) // BLOCK)
+    n_blocks = -(-len(items) // BLOCK)
+    n = n_blocks * BLOCK  # the last block is filled up with documents that score 0
     order = np.argsort(word, kind="stable")
     document, word, impact = document[order], word[order], impact[order]
     sizes = np.bincount(word, minlength=len(queries.vocabulary))
     starts = np.cumsum(sizes) - sizes
 
-    frequent = np.flatnonzero(sizes > max(8, n // 8))
+    frequent = np.argsort(-sizes, kind="stable")[:FREQUENT]
+    frequent = frequent[sizes[frequent] > max(8, n // 128)]
     column = np.full(len(sizes), -1)
     column[frequent] = np.arange(len(frequent))
     own = column[word] >= 0
-    dense = np.zeros((n_blocks * BLOCK, len(frequent)))
+    dense = np.zeros((n, len(frequent)))
     dense[document[own], column[word[own]]] = impact[own]
-    highest = dense.reshape(n_blocks, BLOCK, -1).max(axis=1)
+    dense = dense.reshape(n_blocks, BLOCK, -1)
+    highest = dense.max(axis=1)
 
+    results = []
     for first in range(0, len(queries.ids), QUERIES):
         last = min(first + QUERIES, len(queries.ids))
         a, b = np.searchsorted(queries.query, (first, last))
@@ -102,34 +108,35 @@ def _search_shard(queries: Queries, ids: np.ndarray, items: list[bytes], best: t
         query, terms, weight = query[~common], terms[~common], weight[~common]
         reps = sizes[terms]
         places = np.arange(reps.sum()) + np.repeat(starts[terms] - np.cumsum(reps) + reps, reps)
-        partial = np.bincount(np.repeat(query, reps) * n + document[places], np.repeat(weight, reps) * impact[places],
-                              minlength=(last - first) * n).reshape(-1, n)
-        bound = partial + np.repeat(weights @ highest.T, BLOCK, axis=1)[:, :n]
-
-        def scored(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-            exact = np.empty(len(rows))
-            for at in range(0, len(rows), 1 << 13):
-                r, c = rows[at:at + (1 << 13)], columns[at:at + (1 << 13)]
-                exact[at:at + (1 << 13)] = partial[r, c] + (weights[r] * dense[c]).sum(axis=1)
-            exact, some = exact.round(6), exact > 0
-            return rows[some] + first, ids[columns[some]], exact[some]
-
-        def least() -> np.ndarray:
-            """Each query's score at rank ``k`` so far."""
-            low = np.zeros(last - first)
-            at = np.searchsorted(best[0], np.arange(first, last)) + k - 1
-            full = (at < len(best[0])) & (best[0][np.minimum(at, len(best[0]) - 1)] == np.arange(first, last)) if len(best[0]) else low > 0
-            low[full] = best[2][at[full]]
-            return low
-
-        # The likeliest documents first, as they raise the threshold for the others.
-        top = np.argpartition(-bound, min(k, n) - 1, axis=1)[:, :k]
-        rows = np.repeat(np.arange(last - first), top.shape[1])
-        hopeful = bound[rows, top.ravel()] >= least()[rows] - 1e-5
-        best = _merge(best, scored(rows[hopeful], top.ravel()[hopeful]), k)
-        np.put_along_axis(bound, top, -1, axis=1)
-        best = _merge(best, scored(*np.nonzero((bound >= least()[:, None] - 1e-5) & (bound > 0))), k)
-    return best
+        scores = np.bincount(np.repeat(query * n, reps) + document[places], np.repeat(weight, reps) * impact[places],
+                             minlength=(last - first) * n).reshape(-1, n_blocks, BLOCK)
+        bound = scores.max(axis=2) + weights @ highest.T
+
+        a, b = np.searchsorted(best[0], (first, last))
+        held = tuple(x[a:b] for x in best)
+        # The likeliest block first, as it raises the threshold for the others.
+        likeliest = bound.argmax(axis=1)[:, None] == np.arange(n_blocks)
+        for turn in (likeliest, ~likeliest):
+            chosen = turn & (bound >= _least(held, first, last, k)[:, None] - 1e-5) & (bound > 0)
+            for block in np.flatnonzero(chosen.any(axis=0)).tolist():
+                rows = np.flatnonzero(chosen[:, block])
+                scores[rows, block] += weights[rows] @ dense[block].T
+            hopeful = chosen[:, :, None] & (scores >= _least(held, first, last, k)[:, None, None] - 1e-5)
+            rows, columns = np.nonzero(hopeful.reshape(-1, n))
+            exact = scores.reshape(-1, n)[rows, columns].round(6)
+            some = exact > 0
+            held = _merge(held, (rows[some] + first, ids[columns[some]], exact[some]), k)
+        results.append(held)
+    return tuple(np.concatenate(x) for x in zip(*results))
+
+
+def _least(best: tuple[np.ndarray, ...], first: int, last: int, k: int) -> np.ndarray:
+    """The score at rank ``k`` of each query from ``first`` to ``last``, or 0 if it has fewer results."""
+    starts = np.searchsorted(best[0], np.arange(first, last + 1))
+    full = np.diff(starts) == k
+    low = np.zeros(last - first)
+    low[full] = best[2][starts[1:][full] - 1]
+    return low
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
