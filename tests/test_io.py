@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skuflow import schemas
 from skuflow.operators.cleaning import clean_sales
+from skuflow.sources import batches
 from skuflow.sources.batches import BatchLoadError, load_batches, read_batch_table
 from skuflow.sources.objects import object_manifest, object_store_scan
 from skuflow.sources.sinks import append_table, read_csv, read_loads, write_csv
@@ -64,6 +65,35 @@ def test_batches_load_once_across_restarts(spark, scratch):
     assert out.columns == [f.name for f in schemas.BATCH_SALES.fields]
 
 
+def test_stop_keeps_the_loads_before_it(spark, scratch, monkeypatch):
+    table, ledger = f"{scratch}/t", f"{scratch}/ledger"
+    export, calls = _export(spark, GOOD), []
+
+    def stops_at_the_second_load(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return clean_sales(*args, **kwargs)
+
+    monkeypatch.setattr(batches, "clean_sales", stops_at_the_second_load)
+    with pytest.raises(KeyboardInterrupt):
+        load_batches(export, table, ledger, lines_per_load=1)
+    kept = {r.source_file for r in read_batch_table(spark, table, ledger).collect()}
+    first = export.orderBy("exported_at").first().source_file
+    assert first in kept and len(kept) < 3
+    assert load_batches(export, table, ledger, lines_per_load=1) == 3 - len(kept)
+    assert sorted(r.source_file for r in read_batch_table(spark, table, ledger).collect()) == ["b/1.csv", "b/1.csv", "b/2.csv", "b/3.csv"]
+
+
+def test_batches_without_export_times_load(spark, scratch):
+    table, ledger = f"{scratch}/t", f"{scratch}/ledger"
+    export = _export(spark, GOOD).withColumn("exported_at", F.when(F.col("source_file") != "b/2.csv", F.col("exported_at")))
+    assert load_batches(export, table, ledger, lines_per_load=1) == 3
+    untimed = export.withColumn("exported_at", F.lit(None).cast("timestamp"))
+    assert load_batches(untimed, f"{scratch}/u", f"{scratch}/u-ledger") == 3
+    assert read_batch_table(spark, table, ledger).count() == read_batch_table(spark, f"{scratch}/u", f"{scratch}/u-ledger").count() == 4
+
+
 def test_bad_batch_stops_after_earlier_batches(spark, scratch):
     table, ledger = f"{scratch}/t", f"{scratch}/ledger"
     export = _export(spark, GOOD + [("b/9.csv", 3, "31-Feb-21", "0003AC", 1.0), ("b/9.csv", 3, "5-Jan-21", "x", 1.0)])
