@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -145,24 +144,33 @@ def encoder(ranks_file: str) -> Encoder:
 
 
 def token_pieces(documents: DataFrame, ranks_file: str, capacity: int, end_id: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): each document's ids and ``end_id``, cut only if too long."""
+    """(key, doc_id, piece, start, length, ids): each document's ids and ``end_id``, cut only if too long.
+
+    Keys differ between all pieces of a run, but not between runs.
+    """
+    kind = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
+                      ("length", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_file).encode
+        key = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows, doc_ids, items = [], batch.column(0).to_pylist(), texts(batch.column(1))
+            doc_ids, items = batch.column(0).to_pylist(), texts(batch.column(1))
             for first, last in portions(items):
+                rows, held = [], []
                 for doc_id, ids in zip(doc_ids[first:last], encode(items[first:last])):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                    rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    held += [ids.astype(np.int32), np.array([end_id], np.int32)]
+                    n = len(ids) + 1
+                    cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
+                    rows += [(key + len(rows) + k, doc_id, k, a, b - a) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                key += len(rows)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), kind.types)]
+                ends = np.cumsum([0, *(r[-1] for r in rows)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(held)))], schema=kind)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        run, "key long, doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,9 +221,10 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 2048,
     is a byte-pair vocabulary that every machine can read. Only documents longer
     than a sequence are cut; the first piece may be shorter than a sequence, the
     others fill one. Returns, per piece, doc_id, piece (from 0), start (the
-    document's tokens before it), length, ids_crc32, sequence_id and offset (its
-    place there). A null or empty text has the end token alone. Repeated rows
-    and null ids are packed like any other row.
+    document's tokens before it), length, ids (its tokens), sequence_id and
+    offset (its place there); a sequence is the ids of its pieces by offset. A
+    null or empty text has the end token alone. Repeated rows and null ids are
+    packed like any other row.
     """
     pieces = cut_lineage(token_pieces(documents, ranks_file, capacity, end_id))
     tasks = -(-pieces.count() // per_task) or 1
@@ -225,14 +234,15 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 2048,
         if not held:
             return
         # Sorted first, so that a task that runs again packs alike.
-        rows = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in ("doc_id", "piece", "length", "ids_crc32")])
+        rows = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in ("doc_id", "piece", "length", "key")])
         lengths = rows.column("length").to_numpy()
         order = packing_order(lengths, capacity)
         bins, offsets = np.empty_like(lengths), np.empty_like(lengths)
         bins[order], offsets[order] = sum_of_squares(lengths[order], capacity)
         bins += TaskContext.get().partitionId() << 40
-        yield from rows.append_column("sequence_id", pa.array(bins)).append_column(
-            "offset", pa.array(offsets)).combine_chunks().to_batches()
+        yield from pa.table({"key": rows.column("key"), "sequence_id": bins, "offset": offsets}).combine_chunks().to_batches()
 
-    return pieces.repartition(tasks, "doc_id", "piece").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    # Only lengths are held in memory to place the pieces; their ids are joined to the places.
+    places = pieces.select("key", "doc_id", "piece", "length").repartition(tasks, "doc_id", "piece").mapInArrow(
+        run, "key long, sequence_id long, offset long")
+    return pieces.join(places, "key").drop("key")

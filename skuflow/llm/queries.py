@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,8 +111,19 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary_file())
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids in their place."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), vocabulary_file())
+    kept = ["doc_id", "piece", "start", "length", "sequence_id", "offset"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4")
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sums, pa.int64())], [*kept, "ids_crc32"])
+
+    return packed.select(*kept, "ids").mapInArrow(
+        run, "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids_crc32 long")
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
