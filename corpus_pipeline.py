@@ -7,7 +7,7 @@ last return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuflow.llm.line_dedup import remove_repeated_lines
@@ -19,11 +19,17 @@ from skuflow.llm.source_mix import mix_documents
 from skuflow.session import cut_lineage
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key of doc_id and text, as ids may be missing or stand on several texts."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = learn_quality(docs, read_table(spark, data_dir, "labels"))
-    bad = score_quality(docs, model).filter(F.col("score") < GOOD_SCORE).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    scores = score_quality(docs.select(row_key(docs).alias("doc_id"), "text"), model)
+    bad = scores.filter(F.col("score") < GOOD_SCORE).select(F.col("doc_id").alias("bad_row")).distinct()
+    return docs.join(bad, row_key(docs) == bad["bad_row"], "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,9 +39,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
-    kept = near_duplicates(docs).filter("kept or doc_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates: the one with the smallest doc_id, or any if none has an id."""
+    keys = docs.select(row_key(docs).alias("doc_id"), "text")
+    groups = near_duplicates(keys).select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select(row_key(docs).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))["row"]
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("kept_row")).select("kept_row")
+    return docs.join(kept, row_key(docs) == kept["kept_row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
