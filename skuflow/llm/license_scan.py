@@ -28,25 +28,77 @@ PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
+#: What a statement says of a work before "under" and the licence's name.
+VERBS = ("licensed", "released", "distributed", "available", "published", "provided", "modify it", "used", "shared")
+_THE = "<<optional>> a <</optional>> <<optional>> the <</optional>> <<optional>> terms of the <</optional>> "
+_VERSION = "<<optional>> version <</optional>> <<optional>> v <</optional>> "
+_GNU = ("<<optional>> license <</optional>> <<optional>> as published by the free software foundation <</optional>> "
+        "<<optional>> either <</optional>> ") + _VERSION
+
+#: Licences as statements name them: (label, template).
+NAMES = (
+    ("apache-2.0", "apache license " + _VERSION + "2 0"),
+    ("apache-2.0", "apache 2 0 license"),
+    *((f"cc-{kind.replace(' ', '-')}-{version.replace(' ', '.')}", f"{name} {version}")
+      for version in ("3 0", "4 0")
+      for kind, names in (("by", ("attribution",)),
+                          ("by sa", ("attribution sharealike", "attribution share alike")),
+                          ("by nc", ("attribution noncommercial", "attribution non commercial")),
+                          ("by nd", ("attribution noderivatives", "attribution no derivatives")),
+                          ("by nc sa", ("attribution noncommercial sharealike", "attribution non commercial share alike")))
+      for name in (f"<<optional>> creative commons <</optional>> cc {kind}", *(f"creative commons {n}" for n in names))),
+    ("gpl-2.0", "gnu general public " + _GNU + "2"),
+    ("gpl-3.0", "gnu general public " + _GNU + "3"),
+    ("lgpl-2.1", "gnu lesser general public " + _GNU + "2 1"),
+    ("lgpl-3.0", "gnu lesser general public " + _GNU + "3"),
+    ("agpl-3.0", "gnu affero general public " + _GNU + "3"),
+    ("mit", "mit license"),
+    ("isc", "isc license"),
+    ("bsd", "<<optional>> new <</optional>> <<optional>> simplified <</optional>> bsd <<optional>> style <</optional>> license"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-2-clause", "2 clause bsd"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-3-clause", "3 clause bsd"),
+    ("mpl-2.0", "mozilla public license " + _VERSION + "2 0"),
+)
+
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met <<optional>> 1 <</optional>> redistributions of source code must retain the above "
+        "copyright notice this list of conditions and the following disclaimer <<optional>> 2 <</optional>> redistributions "
+        "in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in "
+        "the documentation and or other materials provided with the distribution ")
+_BSD_NAMES = ("<<optional>> 3 <</optional>> neither the name of <<any 12>> nor the names of its contributors may be used to "
+              "endorse or promote products derived from this software without specific prior written permission ")
+_BSD_END = ("this software is provided by <<any 12>> as is and any express or implied warranties including but not limited to "
+            "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+            "<<any 12>> be liable for any direct indirect incidental special exemplary or consequential damages including but "
+            "not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+            "however caused and on any theory of liability whether in contract strict liability or tort including negligence "
+            "or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage")
+
 #: Licence statements and full licence texts: (label, template).
 TEMPLATES = (
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("cc-by-4.0", "licensed under <<optional>> a creative commons <</optional>> cc by 4 0"),
-    ("cc-by-nc-4.0", "licensed under <<optional>> a creative commons <</optional>> cc by nc 4 0"),
-    ("gpl-3.0", "licensed under the <<optional>> terms of the <</optional>> gnu general public license "
-                "<<optional>> as published by the free software foundation <</optional>> "
-                "<<optional>> either <</optional>> version 3"),
-    ("mit", "released under the <<optional>> terms of the <</optional>> mit license"),
+    *((label, f"{verb} under {_THE}{name}") for label, name in NAMES for verb in VERBS),
+    ("mpl-2.0", "subject to the terms of the mozilla public license " + _VERSION + "2 0"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files the software to deal in the software without restriction including "
             "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
             "of the software and to permit persons to whom the software is furnished to do so subject to the "
             "following conditions the above copyright notice and this permission notice <<optional>> including the "
             "next paragraph <</optional>> shall be included in all copies or substantial portions of the software "
-            "the software is provided as is without warranty of any kind"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
-            "hereby granted provided that the above copyright notice and this permission notice appear in all copies "
-            "<<optional>> the software is provided as is and <<any 8>> disclaims all warranties <</optional>>"),
+            "the software is provided as is without warranty of any kind express or implied including but not limited to "
+            "the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+            "<<any 12>> be liable for any claim damages or other liability whether in an action of contract tort or "
+            "otherwise arising from out of or in connection with the software or the use or other dealings in the software"),
+    ("isc", "permission to use copy modify and <<optional>> or <</optional>> distribute this software for any purpose with or "
+            "without fee is hereby granted provided that the above copyright notice and this permission notice appear in all "
+            "copies the software is provided as is and <<any 12>> disclaims all warranties with regard to this software "
+            "including all implied warranties of merchantability and fitness in no event shall <<any 12>> be liable for any "
+            "special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or "
+            "profits whether in an action of contract negligence or other tortious action arising out of or in connection "
+            "with the use or performance of this software"),
+    ("bsd-2-clause", _BSD + _BSD_END),
+    ("bsd-3-clause", _BSD + _BSD_NAMES + _BSD_END),
 )
 
 _MARKUP = re.compile(r"<<(optional|/optional|any (\d+))>>")
