@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 def with_group_size(rows: DataFrame, key: str, member: str) -> DataFrame:
     """Add ``members``, the number of rows with the same key, and drop rows that are alone.
 
+    A member must stand under a key once only, as two of its rows would cancel out.
     Of groups with the same members only one stays, as comparing them once is
     enough. Counts combine before the shuffle; the join may split a large key.
     """

@@ -1,10 +1,10 @@
 """Removing lines that repeat across documents, up to a few edits.
 
-Lines within ``max_edits`` edits of each other share one of ``max_edits + 1``
-segments. Each line is indexed under its segments, and looked up under those
-substrings that can match a segment of a line of its own length or slightly
-shorter. Lines that meet and have alike letter counts are verified by a banded
-bit-parallel edit distance.
+Lines within k edits of each other share a run of characters at least as long
+as a (k + 1)th of what is left without the edits. Of every window of that
+length, the piece with the smallest hash is a key, so both lines have a key in
+common. Lines that meet under a key and have alike letter counts are verified by
+a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -22,58 +22,144 @@ from skuflow.session import cut_lineage
 
 #: Letters are counted in this many buckets. An edit changes two counts by one at most.
 BUCKETS = 16
+#: Lines may differ by one edit per so many characters, at least one and at most ``MOST_EDITS``, enough for a replaced word.
+CHARS_PER_EDIT, MOST_EDITS = 25, 8
+#: Keys tell positions in a line apart by stretches of this many characters.
+STRETCH = 64
+#: Keys that one task sorts, about.
+KEYS_PER_TASK = 1_000_000
 #: Distinct lines under one key that one task compares.
 CELL = 2048
+#: Lines of a cell that each line is compared with first, from the cell's start and from just before the line.
+FEW = 8
 
 
-def segment_keys(sums: np.ndarray, start: np.ndarray, chars: np.ndarray, max_edits: int) -> np.ndarray:
-    """One row per line: the hashes of its own segments, then those of the substrings to look up."""
-    parts, keys = max_edits + 1, []
-    for shorter in range(max_edits + 1):
-        length = chars - shorter  # of the lines looked for
-        for k in range(parts):
-            first = k * (length // parts) + np.maximum(0, k - (parts - length % parts))
-            after = (k + 1) * (length // parts) + np.maximum(0, k + 1 - (parts - length % parts))
-            # Edits before the segment move it by k at most, and those after it by parts - 1 - k.
-            moves = range(max(-k, shorter - (parts - 1 - k)), min(k, shorter + (parts - 1 - k)) + 1)
-            for move in sorted(moves, key=lambda m: (m != 0, m)):
-                own = span_hash(sums, start + first + move, start + after + move)
-                keys.append(mix(own + (length * parts + k).astype(np.uint64)))
-    return np.stack(keys, axis=1)
+def allowed_edits(chars: np.ndarray, max_edits: int | None) -> np.ndarray:
+    """How many edits a line of ``chars`` characters may be away from a line of its length or longer."""
+    return np.clip(chars // CHARS_PER_EDIT, 1, MOST_EDITS) if max_edits is None else np.full_like(chars, max_edits)
 
 
-def split_lines(documents: DataFrame, min_chars: int, max_edits: int) -> DataFrame:
-    """(doc_id, row, line, chars, line_id, keys, letters) of each line of ``min_chars`` characters or more."""
+def anchors(raw: np.ndarray, starts: np.ndarray, chars: np.ndarray, min_chars: int, max_edits: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines, and the line of each: lines within the allowed edits have a key in common."""
+    most = MOST_EDITS if max_edits is None else max_edits
+    keys, owners, low, before = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], min_chars, 0
+    longest = int(chars.max(initial=0))
+    while low <= longest:
+        # Lines of one band of lengths, and those slightly longer, are compared with one another.
+        high = max(low + low // 4, low + most + 1)
+        edits = int(allowed_edits(np.array([high - 1]), max_edits)[0])
+        run = -(-(low - edits) // (edits + 1))
+        window = min(max(1, low // 16), (run + 1) // 2)
+        piece = run - window + 1
+        own = np.flatnonzero((chars >= low) & (chars < high + edits))
+        if len(own):
+            sizes = chars[own]
+            opening = np.cumsum(sizes) - sizes
+            line = np.repeat(np.arange(len(own)), sizes)
+            place = np.arange(len(line)) - opening[line]
+            sums = prefix_hash(raw[place + starts[own][line]])
+            at = np.arange(len(line) - piece + 1)
+            hashes = span_hash(sums, at, at + piece)
+            least, size = (hashes >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64), 1
+            while 2 * size <= window:
+                least, size = np.minimum(least[:-size], least[size:]), 2 * size
+            if window > size:
+                least = np.minimum(least[:size - window], least[window - size:])
+            whole = (place <= sizes[line] - run)[:len(least)]
+            chosen = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            chosen = chosen[np.diff(chosen, prepend=-1) != 0]
+            # Edits move a piece, maybe into the next stretch.
+            stretch, moved = place[chosen] // STRETCH, np.flatnonzero((place[chosen] % STRETCH < edits) & (place[chosen] >= STRETCH))
+            for which, where in ((chosen, stretch), (chosen[moved], stretch[moved] - 1)):
+                keys.append(mix(hashes[which] + mix((where * (1 << 32) + low).astype(np.uint64))))
+                owners.append(own[line[which]])
+        low = high
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _lines(batch: pa.RecordBatch, column: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Characters, and per line its start, length, document in the batch, number there and id."""
+    items = texts(batch.column(column))
+    for first, last in portions(items):
+        part = [t.decode() for t in items[first:last]]
+        raw = np.frombuffer("\n".join(part).encode("utf-32-le"), np.uint32)
+        stops = np.append(np.flatnonzero(raw == 10), len(raw))
+        starts = np.concatenate(([0], stops[:-1] + 1))
+        opening = np.cumsum([0, *(len(t) + 1 for t in part[:-1])])
+        document = np.searchsorted(opening, starts, side="right") - 1
+        line = np.arange(len(starts)) - np.searchsorted(starts, opening)[document]
+        sums = prefix_hash(raw)
+        ids = mix(span_hash(sums, starts, stops) + (stops - starts).astype(np.uint64)).view(np.int64)
+        yield raw, starts, stops - starts, first + document, line, ids
+
+
+def split_lines(documents: DataFrame, min_chars: int) -> DataFrame:
+    """(doc_id, row, line, chars, line_id, letters) of each line of ``min_chars`` characters or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = texts(batch.column(2))
-            for first, last in portions(items):
-                part = [t.decode() for t in items[first:last]]
-                raw = np.frombuffer("\n".join(part).encode("utf-32-le"), np.uint32)
-                stops = np.append(np.flatnonzero(raw == 10), len(raw))
-                starts = np.concatenate(([0], stops[:-1] + 1))
-                opening = np.cumsum([0, *(len(t) + 1 for t in part[:-1])])
-                document = np.searchsorted(opening, starts, side="right") - 1
-                line = np.arange(len(starts)) - np.searchsorted(starts, opening)[document]
-                long = stops - starts >= min_chars
-                starts, chars, document, line = starts[long], (stops - starts)[long], document[long], line[long]
-                sums = prefix_hash(raw)
-                keys = segment_keys(sums, starts, chars, max_edits)
+            for raw, starts, chars, document, line, ids in _lines(batch, 2):
+                kept = chars >= min_chars
+                starts, chars, document, line, ids = starts[kept], chars[kept], document[kept], line[kept], ids[kept]
                 within = np.repeat(np.arange(len(starts)) * BUCKETS, chars)
                 places = np.arange(len(within)) + np.repeat(starts - np.cumsum(chars) + chars, chars)
                 letters = np.bincount(within + raw[places] % BUCKETS, minlength=len(starts) * BUCKETS).astype(np.uint8)
-                offsets = np.arange(len(starts) + 1, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(first + document)), batch.column(1).take(pa.array(first + document)),
-                    pa.array(line.astype(np.int32)), pa.array(chars.astype(np.int32)),
-                    pa.array(mix(span_hash(sums, starts, starts + chars) + chars.astype(np.uint64)).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets * keys.shape[1]), pa.array(keys.ravel().view(np.int64))),
+                    batch.column(0).take(pa.array(document)), batch.column(1).take(pa.array(document)),
+                    pa.array(line.astype(np.int32)), pa.array(chars.astype(np.int32)), pa.array(ids),
                     pa.array([letters[k:k + BUCKETS].tobytes() for k in range(0, len(letters), BUCKETS)], pa.binary()),
-                ], ["doc_id", "row", "line", "chars", "line_id", "keys", "letters"])
+                ], ["doc_id", "row", "line", "chars", "line_id", "letters"])
 
     return documents.select("doc_id", "row", "text").mapInArrow(
-        run, "doc_id long, row long, line int, chars int, line_id long, keys array<long>, letters binary")
+        run, "doc_id long, row long, line int, chars int, line_id long, letters binary")
+
+
+def _repeated(key: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose key, in sorted order, stands in several."""
+    many = np.zeros(len(key), bool)
+    many[1:] = key[1:] == key[:-1]
+    many[:-1] |= many[1:]
+    return key[many], line[many]
+
+
+def shared_keys(documents: DataFrame, min_chars: int, max_edits: int | None, tasks: int) -> DataFrame:
+    """(key, line_id), each once, for the keys that several distinct lines have."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for raw, starts, chars, _, _, ids in _lines(batch, 0):
+                own = np.unique(ids, return_index=True)[1]
+                own = own[chars[own] >= min_chars]
+                keys, owners = anchors(raw, starts[own], chars[own], min_chars, max_edits)
+                task = ((keys >> np.uint64(32)) % np.uint64(tasks)).astype(np.int64)
+                order = np.argsort(task, kind="stable")
+                found, cuts = np.unique(task[order], return_index=True)
+                low, lines = keys[order].astype(np.uint32), ids[own][owners[order]]
+                spans = list(zip(cuts, [*cuts[1:], len(order)]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.int64()), pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array([lines[a:b].tobytes() for a, b in spans], pa.binary())], ["task", "keys", "lines"])
+
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, lines = [], []
+        for batch in batches:
+            for task, k, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                keys.append(np.frombuffer(k, np.uint32).astype(np.int64) + (task << 32))
+                lines.append(np.frombuffer(ids, np.int64))
+        if not keys:
+            return
+        key, line = np.concatenate(keys), np.concatenate(lines)
+        order = np.argsort(key)
+        key, line = _repeated(key[order], line[order])
+        order = np.lexsort((line, key))
+        key, line = key[order], line[order]
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+        key, line = _repeated(key[new], line[new])
+        yield from pa.table({"key": key, "line_id": line}).to_batches(max_chunksize=100_000)
+
+    return (documents.select("text").mapInArrow(spread, "task long, keys binary, lines binary")
+            .repartition(tasks, "task").mapInArrow(several, "key long, line_id long"))
 
 
 def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarray:
@@ -115,63 +201,96 @@ def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarra
     return near
 
 
-def _alike(max_edits: int):
-    """Pairs of a cell's lines whose lengths and letter counts allow few enough edits."""
+def _alike(max_edits: int | None, few: int | None = None):
+    """Each line of a cell with the earlier ones whose lengths and letter counts allow few enough edits.
+
+    With ``few``, only so many of the first and of the previous lines are looked
+    at. Without, those cells follow that this left unfinished, for lines not yet ``done``.
+    """
 
     def compare(cell: pa.Table) -> pa.Table | None:
+        if few is None and cell.num_rows <= 2 * FEW + 1:
+            return None
+        cell = cell.sort_by([(c, "ascending") for c in ("doc_order", "row", "line")])
         ids, chars = cell.column("line_id").to_numpy(), cell.column("chars").to_numpy()
         letters = np.frombuffer(b"".join(cell.column("letters").to_pylist()), np.int8).reshape(-1, BUCKETS)
+        edits = allowed_edits(chars, max_edits)
+        wanted = range(1, len(ids)) if few else np.flatnonzero(~cell.column("done").to_numpy()).tolist()
         a, b = [], []
-        for i in range(1, len(ids)):
-            near = np.flatnonzero((np.abs(chars[:i] - chars[i]) <= max_edits) & (ids[:i] != ids[i]))
+        for i in wanted:
+            near = np.arange(i) if few is None or i <= 2 * few else np.r_[:few, i - few:i]
+            most = np.minimum(edits[near], edits[i])
+            fits = (np.abs(chars[near] - chars[i]) <= most) & (ids[near] != ids[i])
+            near, most = near[fits], most[fits]
             if len(near):
-                apart = np.abs((letters[near] - letters[i]).astype(np.int16)).sum(axis=1)
-                near = near[apart <= 2 * max_edits]
-                a += np.minimum(ids[near], ids[i]).tolist()
-                b += np.maximum(ids[near], ids[i]).tolist()
+                near = near[np.abs((letters[near] - letters[i]).astype(np.int16)).sum(axis=1) <= 2 * most]
+                a += [ids[i]] * len(near)
+                b += ids[near].tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}) if a else None
 
     return compare
 
 
-def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int = 1) -> DataFrame:
+def confirmed(pairs: DataFrame, firsts: DataFrame, documents: DataFrame, max_edits: int | None) -> DataFrame:
+    """(line_id): the lines a that are within the allowed edits of a line b."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().join(firsts.select("line_id", "row", "line"), "line_id")
+    wording = documents.select("row", "text").join(wanted, "row").select(
+        "line_id", F.get(F.split("text", "\n", -1), F.col("line")).alias("wording")).dropDuplicates(["line_id"])
+    both = (pairs.join(wording.select(F.col("line_id").alias("a"), F.col("wording").alias("a_wording")), "a")
+            .join(wording.select(F.col("line_id").alias("b"), F.col("wording").alias("b_wording")), "b")
+            .select(F.col("a").alias("line_id"), "a_wording", "b_wording"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            edits = allowed_edits(np.array([min(len(a), len(b)) for a, b in zip(left, right)], np.int64), max_edits)
+            near = np.zeros(len(left), bool)
+            for most in np.unique(edits).tolist():
+                own = np.flatnonzero(edits == most)
+                near[own] = within_edits([left[k] for k in own], [right[k] for k in own], most)
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(near))], ["line_id"])
+
+    return both.mapInArrow(run, "line_id long").distinct()
+
+
+def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | None = None) -> DataFrame:
     """(row, removed): per document row, the numbers of its lines that repeat an earlier one.
 
     ``documents`` has doc_id, row and text, where row identifies a document.
     """
-    lines = cut_lineage(split_lines(documents, min_chars, max_edits))
+    if min_chars <= (max_edits or 1):
+        raise ValueError("lines compared by edits must be longer than the edits allowed")
+    lines = cut_lineage(split_lines(documents, min_chars))
+    size = lines.agg(F.sum("chars")).first()
     firsts = cut_lineage(lines.groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "row", "line", "chars", "keys", "letters")).alias("f"), F.count(F.lit(1)).alias("times"))
+        F.min(F.struct("doc_id", "row", "line", "chars", "letters")).alias("f"), F.count(F.lit(1)).alias("times"))
         .select("line_id", "times", "f.*"))
-    met = with_group_size(firsts.select("line_id", F.explode("keys").alias("key")), "key", "line_id")
-    cells = in_cells(met, "key", "line_id", CELL).drop("key").join(firsts.select("line_id", "chars", "letters"), "line_id")
-    pairs = cut_lineage(map_cells(cells, _alike(max_edits), "a long, b long").distinct())
-
+    # A line has about one key per eight characters.
+    met = with_group_size(cut_lineage(shared_keys(documents, min_chars, max_edits, (size[0] or 0) // 8 // KEYS_PER_TASK + 1)), "key", "line_id")
+    order = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_order")
+    cells = cut_lineage(in_cells(met, "key", "line_id", CELL).drop("key").join(
+        firsts.select("line_id", order, "row", "line", "chars", "letters"), "line_id"))
+    # Most lines of a large group are close to one of a few others. Only the rest is compared with all of it.
+    pairs = cut_lineage(map_cells(cells, _alike(max_edits, FEW), "a long, b long").distinct())
+    near = cut_lineage(confirmed(pairs, firsts, documents, max_edits))
+    left = cells.join(near.withColumn("found", F.lit(True)), "line_id", "left").withColumn("done", F.col("found").isNotNull()).drop("found")
+    more = cut_lineage(map_cells(left, _alike(max_edits), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        near = near.union(confirmed(more, firsts, documents, max_edits))
+    near = near.withColumn("near", F.lit(True))
     place = F.struct("doc_id", "row", "line").alias("place")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().join(
-        firsts.select("line_id", "row", "line", place), "line_id")
-    wording = documents.select("row", "text").join(wanted, "row").select(
-        "line_id", "place", F.get(F.split("text", "\n", -1), F.col("line")).alias("wording")).dropDuplicates(["line_id"])
-    both = (pairs.join(wording.select(F.col("line_id").alias("a"), F.col("place").alias("a_place"), F.col("wording").alias("a_wording")), "a")
-            .join(wording.select(F.col("line_id").alias("b"), F.col("place").alias("b_place"), F.col("wording").alias("b_wording")), "b")
-            .select(F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a")).alias("line_id"), "a_wording", "b_wording"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = within_edits(batch.column(1).to_pylist(), batch.column(2).to_pylist(), max_edits)
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(near))], ["line_id"])
-
-    near = both.mapInArrow(run, "line_id long").distinct().withColumn("near", F.lit(True))
     again = firsts.select("line_id", "times", place).join(near, "line_id", "left").filter("times > 1 or near")
     return (lines.select("line_id", "row", "line", F.struct("doc_id", "row", "line").alias("here")).join(again, "line_id")
             .filter("near or here <> place").groupBy("row").agg(F.collect_set("line").alias("removed")))
 
 
-def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int = 1) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | None = None) -> DataFrame:
     """Remove each line that is within ``max_edits`` edits of an earlier line of the corpus.
 
-    Earlier means a smaller doc_id, or a smaller line number in the same
-    document. Lines of fewer than ``min_chars`` characters always stay. Returns
+    By default the edits grow with the length of the shorter line: one per 25
+    characters, at least one and at most 8. Earlier means a smaller doc_id, or a
+    smaller line number in the same document. Lines of fewer than ``min_chars``
+    characters always stay. Returns
     the documents with all their columns, ``text`` without the removed lines, and
     two more columns: removed_lines (their numbers from 0, sorted) and n_lines
     (before removal). Null texts stay null and have no lines. Rows that repeat
