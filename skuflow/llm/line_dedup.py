@@ -28,6 +28,8 @@ CHARS_PER_EDIT, MOST_EDITS = 25, 8
 STRETCH = 64
 #: Keys that one task sorts, about.
 KEYS_PER_TASK = 1_000_000
+#: Lines too short to compare by edits are boilerplate if they stand in this share of the documents, and in so many at least.
+BOILERPLATE_SHARE, BOILERPLATE_DOCUMENTS = 0.001, 20
 #: Distinct lines under one key that one task compares.
 CELL = 2048
 #: Lines of a cell that each line is compared with first, from the cell's start and from just before the line.
@@ -94,12 +96,14 @@ def _lines(batch: pa.RecordBatch, column: int) -> Iterator[tuple[np.ndarray, ...
 
 
 def split_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, row, line, chars, line_id, letters) of each line of ``min_chars`` characters or more."""
+    """(doc_id, row, line, chars, line_id, letters) of each line of ``min_chars`` characters or more, or with a letter or digit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for raw, starts, chars, document, line, ids in _lines(batch, 2):
-                kept = chars >= min_chars
+                word = ((raw | 32) >= 97) & ((raw | 32) <= 122) | (raw >= 48) & (raw <= 57) | (raw > 0xBF) & ((raw < 0x2000) | (raw > 0x206F)) & (raw != 0x3000)
+                words = np.concatenate(([0], np.cumsum(word)))
+                kept = (chars >= min_chars) | (words[starts + chars] > words[starts])
                 starts, chars, document, line, ids = starts[kept], chars[kept], document[kept], line[kept], ids[kept]
                 within = np.repeat(np.arange(len(starts)) * BUCKETS, chars)
                 places = np.arange(len(within)) + np.repeat(starts - np.cumsum(chars) + chars, chars)
@@ -261,7 +265,7 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | N
     if min_chars <= (max_edits or 1):
         raise ValueError("lines compared by edits must be longer than the edits allowed")
     lines = cut_lineage(split_lines(documents, min_chars))
-    size = lines.agg(F.sum("chars")).first()
+    size = lines.agg(F.sum("chars"), F.approx_count_distinct("row")).first()
     firsts = cut_lineage(lines.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "row", "line", "chars", "letters")).alias("f"), F.count(F.lit(1)).alias("times"))
         .select("line_id", "times", "f.*"))
@@ -279,7 +283,11 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | N
         near = near.union(confirmed(more, firsts, documents, max_edits))
     near = near.withColumn("near", F.lit(True))
     place = F.struct("doc_id", "row", "line").alias("place")
-    again = firsts.select("line_id", "times", place).join(near, "line_id", "left").filter("times > 1 or near")
+    least = max(BOILERPLATE_DOCUMENTS, BOILERPLATE_SHARE * size[1])
+    common = (lines.filter(F.col("chars") < min_chars).groupBy("line_id").agg(F.countDistinct("row").alias("documents"))
+              .filter(F.col("documents") >= least).select("line_id", F.lit(True).alias("common")))
+    again = (firsts.select("line_id", "times", "chars", place).join(near, "line_id", "left").join(common, "line_id", "left")
+             .filter(F.col("near") | F.col("common") | (F.col("times") > 1) & (F.col("chars") >= min_chars)))
     return (lines.select("line_id", "row", "line", F.struct("doc_id", "row", "line").alias("here")).join(again, "line_id")
             .filter("near or here <> place").groupBy("row").agg(F.collect_set("line").alias("removed")))
 
@@ -290,7 +298,8 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits:
     By default the edits grow with the length of the shorter line: one per 25
     characters, at least one and at most 8. Earlier means a smaller doc_id, or a
     smaller line number in the same document. Lines of fewer than ``min_chars``
-    characters always stay. Returns
+    characters are removed only if they repeat exactly, have a letter or digit
+    and stand in a thousandth of the documents, and in 20 at least. Returns
     the documents with all their columns, ``text`` without the removed lines, and
     two more columns: removed_lines (their numbers from 0, sorted) and n_lines
     (before removal). Null texts stay null and have no lines. Rows that repeat
