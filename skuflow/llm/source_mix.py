@@ -29,7 +29,7 @@ ROOM = 1.02
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), " ")
+    return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"\s+")
 
 
 def _row(documents: DataFrame) -> Column:
