@@ -19,6 +19,7 @@ from skuflow.llm.quality import learn_quality, score_quality
 from skuflow.llm.source_mix import mixing_rates
 from skuflow.llm.text_search import search_texts
 from skuflow.llm.vector_search import nearest_vectors
+from skuflow.llm.whitening import fit_whitening, whiten
 from skuflow.session import cut_lineage, run_path, table_path
 
 #: Share of tokens each language is to have in the mix.
@@ -150,3 +151,14 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of each embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, components=4)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
