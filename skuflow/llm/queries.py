@@ -15,6 +15,7 @@ from skuflow.llm.line_dedup import remove_repeated_lines
 from skuflow.llm.near_duplicates import near_duplicates
 from skuflow.llm.packing import pack_documents
 from skuflow.llm.passage_index import find_passages, index_documents
+from skuflow.llm.phrase_graph import mine_phrases
 from skuflow.llm.quality import learn_quality, score_quality
 from skuflow.llm.source_mix import mixing_rates
 from skuflow.llm.text_search import search_texts
@@ -162,3 +163,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
         F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
         F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return mine_phrases(read_table(spark, data_dir, "documents")).withColumn("rank", F.col("rank").cast("long"))
