@@ -49,9 +49,9 @@ class Portion:
         pieces = np.cumsum(ENDS_PIECE[np.frombuffer(self.data, np.uint8)], dtype=np.int32)[self.starts]
         lengths = np.diff(np.searchsorted(self.starts, np.cumsum([0, *(len(t) + 1 for t in items)])))
         self.names, number = np.unique(np.array(languages, object), return_inverse=True)
-        salts = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest()) for n in self.names], np.uint64)
+        self.salts = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest()) for n in self.names], np.uint64)
         self.language = np.repeat(number, lengths)
-        self.words = mix(hashes ^ salts[self.language])
+        self.words = mix(hashes ^ self.salts[self.language])
         self.goes_on = np.append(pieces[1:] == pieces[:-1], False)[:len(pieces)]
 
     def pairs(self) -> np.ndarray:
@@ -97,7 +97,10 @@ def _frequent_keys(documents: DataFrame, min_count: int) -> DataFrame:
 
 
 def _edges(documents: DataFrame, frequent: Broadcast, longest: int) -> DataFrame:
-    """(w1, w2, ..., size, n): the longest sequence at each frequent word, up to a piece's end or a rare pair; unused words are 0."""
+    """(lang, w1, w2, ..., size, n): the longest sequence at each frequent word, up to a piece's end or a rare pair.
+
+    Unused words are 0. Rows of size 0 hold each language's number of words.
+    """
     names = [f"w{k + 1}" for k in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,19 +117,22 @@ def _edges(documents: DataFrame, frequent: Broadcast, longest: int) -> DataFrame
             first = starts[first]
             padded = np.append(own.words, np.zeros(longest, np.uint64)).view(np.int64)
             columns = [np.where(size[first] > k, padded[first + k], 0) for k in range(longest)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(size[first]), pa.array(counts)], [*names, "size", "n"])
+            salts, none = own.salts.view(np.int64), np.zeros(len(own.salts), np.int64)
+            totals = [salts, *[none] * longest, none.astype(np.int32), np.bincount(own.language, minlength=len(none))]
+            for part in (totals, [salts[own.language[first]], *columns, size[first], counts]):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, part)], ["lang", *names, "size", "n"])
 
-    return documents.mapInArrow(run, ", ".join(f"{name} long" for name in names) + ", size int, n long")
+    return documents.mapInArrow(run, "lang long, " + ", ".join(f"{name} long" for name in names) + ", size int, n long")
 
 
 def _phrase_counts(edges: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """(words, n) of all frequent sequences: a node's count is its flow into longer sequences plus the edges that end there."""
+    """(lang, words, n) of all frequent sequences: a node's count is its flow into longer sequences plus the edges that end there."""
     levels, flow = [], None
     for size in range(longest, 0, -1):
         words = [f"w{k + 1}" for k in range(size)]
-        ending = edges.filter(F.col("size") == size).select(*words, "n")
-        flow = (ending if flow is None else ending.union(flow.select(*words, "n"))).groupBy(*words).agg(F.sum("n").alias("n"))
-        levels.append(flow.filter(F.col("n") >= min_count).select(F.array(*words).alias("words"), "n"))
+        ending = edges.filter(F.col("size") == size).select("lang", *words, "n")
+        flow = (ending if flow is None else ending.union(flow.select("lang", *words, "n"))).groupBy("lang", *words).agg(F.sum("n").alias("n"))
+        levels.append(flow.filter(F.col("n") >= min_count).select("lang", F.array(*words).alias("words"), "n"))
     return reduce(DataFrame.union, levels)
 
 
@@ -142,46 +148,46 @@ def _compacted(phrases: DataFrame) -> DataFrame:
     return phrases.filter(size > 1).join(longer, ["words", "n"], "left_anti")
 
 
-def _word_texts(documents: DataFrame, wanted: Broadcast) -> DataFrame:
-    """(id, lang, word) of the wanted words, and (null, lang, null, n) with each language's number of words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in _portions(batches):
-            place = np.flatnonzero(_holds(wanted.value, own.words))
-            ids, first = np.unique(own.words[place], return_index=True)
-            counts = np.bincount(own.language, minlength=len(own.names))
-            langs = [*own.names[own.language[place[first]]], *own.names]
-            none = [None] * len(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([*ids.view(np.int64).tolist(), *none], pa.int64()), pa.array(langs, pa.string()),
-                 pa.array([*(own.text(k).decode() for k in place[first]), *none], pa.string()),
-                 pa.array([*[0] * len(ids), *counts.tolist()], pa.int64())], ["id", "lang", "word", "n"])
-
-    return documents.mapInArrow(run, "id long, lang string, word string, n long").groupBy("id", "lang", "word").agg(F.sum("n").alias("n"))
-
-
-def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add l, r and score of each phrase's weakest cut; of equal cuts the first counts."""
+def _scored(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """(lang, words, a, l, r, n, score) with the score of each phrase's weakest cut; of equal cuts the first counts."""
     def side(name: str) -> DataFrame:
         return counts.select(F.col("words").alias(f"{name}_words"), F.col("n").alias(name))
 
     size = F.size("words")
-    cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1))).withColumns(
+    cuts = phrases.withColumnRenamed("n", "a").join(totals, "lang").withColumn("k", F.explode(F.sequence(F.lit(1), size - 1))).withColumns(
         {"l_words": F.slice("words", F.lit(1), F.col("k")), "r_words": F.slice("words", F.col("k") + 1, size - F.col("k"))})
     # Products may exceed 64 bits; decimals hold them exactly.
     score = F.expr("(1000 * cast(a as decimal(16)) * cast(n as decimal(16))) div (cast(l as decimal(18)) * cast(r as decimal(18)))")
     weakest = F.min(F.struct(score.alias("score"), "k", "l", "r"))
-    return cuts.join(side("l"), "l_words").join(side("r"), "r_words").groupBy("words", "lang", "phrase", "a", "n").agg(
-        weakest.alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return cuts.join(side("l"), "l_words").join(side("r"), "r_words").groupBy("lang", "words", "a", "n").agg(
+        weakest.alias("cut")).select("lang", "words", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
-def _best(phrases: DataFrame, top: int) -> DataFrame:
-    """The ``top`` phrases of each language with their ranks."""
-    order: list[Column] = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
-    rank = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
-    few = phrases.withColumn("rank", rank).filter(F.col("rank") <= top)
-    return few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
+def _leading(phrases: DataFrame, top: int) -> DataFrame:
+    """The phrases of each language that fewer than ``top`` others beat; the last place may be shared."""
+    def lead(rows: DataFrame, *part: Column | str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy("lang", *part).orderBy(F.desc("score"), F.desc("a")))
+        return rows.withColumn("rank", rank).filter(F.col("rank") <= top).drop("rank")
+
+    return lead(lead(phrases, F.pmod(F.xxhash64("words"), F.lit(RANKING_PARTS))))
+
+
+def _word_texts(documents: DataFrame, wanted: Broadcast) -> DataFrame:
+    """(id, language, word) of the wanted words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)  # at most the wanted words
+        for own in _portions(batches):
+            place = np.flatnonzero(_holds(wanted.value, own.words))
+            ids, first = np.unique(own.words[place], return_index=True)
+            new = ~np.isin(ids, seen)
+            ids, place = ids[new], place[first[new]]
+            seen = np.concatenate((seen, ids))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids.view(np.int64)), pa.array(own.names[own.language[place]], pa.string()),
+                 pa.array([own.text(k).decode() for k in place], pa.string())], ["id", "language", "word"])
+
+    return documents.mapInArrow(run, "id long, language string, word string").distinct()
 
 
 def mine_phrases(documents: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -206,15 +212,17 @@ def mine_phrases(documents: DataFrame, min_count: int = 100, longest: int = 5, t
     edges = cut_lineage(_edges(read, frequent, longest))
     frequent.destroy()
     counts = cut_lineage(_phrase_counts(edges, longest, min_count))
-    phrases = cut_lineage(_compacted(counts))
+    phrases = _compacted(counts)
+
+    totals = edges.filter("size = 0").groupBy("lang").agg(F.sum("n").alias("n"))
+    best = cut_lineage(_leading(_scored(phrases, counts, totals), top))
 
-    used = phrases.select(F.explode("words").alias("key")).distinct()
-    wanted = _bitmap(used, filter_bits)
+    wanted = _bitmap(best.select(F.explode("words").alias("key")).distinct(), filter_bits)
     words = cut_lineage(_word_texts(read, wanted))
     wanted.destroy()
-    totals = words.filter("id is null").select("lang", F.col("n").alias("total"))
-    placed = phrases.select("words", F.col("n").alias("a"), F.posexplode("words").alias("place", "id"))
-    named = placed.join(words.select("id", "lang", "word"), "id").groupBy("words", "a", "lang").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ").alias("phrase"))
-    scored = _scored(named.join(totals, "lang").withColumnRenamed("total", "n"), counts)
-    return _best(scored, top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    phrase = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ")
+    numbers = ["a", "l", "r", "n", "score"]
+    named = best.select("words", *numbers, F.posexplode("words").alias("place", "id")).join(words, "id").groupBy(
+        "words", *numbers, F.col("language").alias("lang")).agg(phrase.alias("phrase"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase")))
+    return named.withColumn("rank", rank).filter(F.col("rank") <= top).select("lang", "rank", "phrase", *numbers)
