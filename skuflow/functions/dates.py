@@ -15,16 +15,24 @@ ORDER_DATE_PATTERN = "d-MMM-yy"
 FIRST_YEAR_OF_LAST_CENTURY = 2069
 
 
+#: Longest text of a date in the export format. The date pattern alone would take a day of three digits.
+LONGEST_ORDER_DATE = 9
+
+
 def _parsed(c: Column) -> Column:
-    # The date pattern alone would take a day of three digits.
-    parsed = F.when(c.rlike(r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"), F.try_to_date(c, ORDER_DATE_PATTERN))
+    # Parsed outside any condition, so that Spark evaluates the repeated expression once per row.
+    parsed = F.try_to_date(c, ORDER_DATE_PATTERN)
     return F.when(F.year(parsed) >= FIRST_YEAR_OF_LAST_CENTURY, F.add_months(parsed, -1200)).otherwise(parsed)
 
 
+def _fails(c: Column, parsed: Column) -> Column:
+    return c.isNotNull() & (parsed.isNull() | (F.length(c) > LONGEST_ORDER_DATE))
+
+
 def order_date_is_valid(col: Column | str) -> Column:
     """True when the text is null or names a real date in the export format."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | _parsed(c).isNotNull()
+    return ~_fails(c, _parsed(c))
 
 
 def parse_order_date(col: Column | str, input_type=None) -> Column:
@@ -38,7 +46,7 @@ def parse_order_date(col: Column | str, input_type=None) -> Column:
         return c
     parsed = _parsed(c)
     failure = F.raise_error(F.concat(F.lit("unparseable order_date: '"), c, F.lit("'")))
-    return F.when(c.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
+    return F.when(_fails(c, parsed), failure).otherwise(parsed)
 
 
 def week_start(col: Column | str) -> Column:
