@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import shared_training as shared
 from .features import Grain, grain_of
 from .trees import check_size, forest_prediction
 
@@ -125,15 +126,23 @@ def fit_and_predict(train: DataFrame, test: DataFrame, grain: Grain | str,
                     keep: list[str]) -> tuple[DataFrame, PipelineModel]:
     """Encode over both sets, fit a model with ``settings`` on ``train`` and score ``test``.
 
-    Returns the scored rows (``keep`` columns plus the prediction) and the fitted pipeline.
+    Returns the scored rows (``keep`` columns plus the prediction) and the fitted
+    pipeline. Boosted trees are trained on shared rows where these are few enough,
+    and the pipeline then ends with the encoding.
     """
     is_forest = isinstance(settings, ForestSettings)
     if is_forest:
         check_size(settings.num_trees, settings.max_depth)
     encoder = fit_encoder(train.unionByName(test), grain)
     vectors = encoder.transform(train).select(FEATURES, LABEL)
+    n_rows = vectors.count()
+    if not is_forest and n_rows <= shared.MAX_SHARED_ROWS:
+        prediction = shared.boosted_prediction(
+            vectors, FEATURES, LABEL, settings.rounds, settings.max_depth, settings.learning_rate, settings.subsample,
+            settings.colsample, settings.min_split_gain, settings.seed)
+        return encoder.transform(test).select(*keep, prediction.alias(PREDICTION)), encoder
     parallelism = train.sparkSession.sparkContext.defaultParallelism
-    train_vec = vectors.repartition(training_partitions(vectors.count(), parallelism)).persist()
+    train_vec = vectors.repartition(training_partitions(n_rows, parallelism)).persist()
     try:
         model = (forest(settings) if is_forest else boosted_trees(settings)).fit(train_vec)
     finally:

@@ -9,13 +9,14 @@
 * ``grid_search_*`` / ``random_search_*``: score settings by three-fold
   contiguous cross-validation on those training rows.
 * ``backtest_*``: run both searches, then fit both presets and report test error.
+* ``backtest_best_settings``: the best settings of all searches as a table, which a
+  forecast takes instead of its preset (``searched_settings``).
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -34,41 +35,41 @@ log = logging.getLogger(__name__)
 
 
 def _forecast(spark: SparkSession, data_dir: str, grain: feat.Grain, year: int, month: int, week: int | None,
-              settings: M.ForestSettings, output: str | None, history: str = "same_weeks") -> DataFrame:
+              settings: M.ForestSettings | M.BoostingSettings, output: str | None, history: str = "same_weeks") -> DataFrame:
     rows = feat.forecast_rows(sales(spark, data_dir), inventory(spark, data_dir), grain, year, month, week)
-    labelled = feat.period_split(rows, grain, year, month, week, history).where(F.col("split") != "unused")
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = cut_lineage(feat.period_split(rows, grain, year, month, week, history).where(F.col("split") != "unused"))
     train = labelled.where(F.col("split") == "train")
     score = labelled.where(F.col("split") == "score")
     if train.limit(1).count() == 0:
         raise ValueError("no training rows before the target period")
     keys = [*feat.SERIES, *grain.periods]
     predictions, _ = M.fit_and_predict(train, score, grain, settings, keys)
-    predictions = predictions.persist(StorageLevel.MEMORY_AND_DISK)
+    predictions = cut_lineage(predictions)
     out = output or run_path(spark, f"forecast_{grain.name}")
     write_csv(predictions, f"{out}/predictions_csv")
     if grain is feat.WEEKLY:
         append_load(predictions.select("sku_id", "predicted_quantity"), f"{out}/weekly_predicted_data",
                     schemas.WEEKLY_PREDICTED_DATA)
-    labelled.unpersist()
     return predictions
 
 
 def forecast_weekly(spark: SparkSession, data_dir: str, year: int = TARGET[0], month: int = TARGET[1],
-                    week: int = TARGET[2], output: str | None = None, history: str = "same_weeks") -> DataFrame:
+                    week: int = TARGET[2], output: str | None = None, history: str = "same_weeks",
+                    settings: M.ForestSettings | M.BoostingSettings = M.FOREST_WEEKLY) -> DataFrame:
     """Predicted quantity of the target week per stocked series with enough history.
 
     ``history='all'`` trains on every earlier week instead of the same weeks of every year.
     """
     feat.validate_target("week", year, month, week)
-    return _forecast(spark, data_dir, feat.WEEKLY, year, month, week, M.FOREST_WEEKLY, output, history)
+    return _forecast(spark, data_dir, feat.WEEKLY, year, month, week, settings, output, history)
 
 
 def forecast_monthly(spark: SparkSession, data_dir: str, year: int = TARGET[0], month: int = TARGET[1],
-                     output: str | None = None, history: str = "same_weeks") -> DataFrame:
+                     output: str | None = None, history: str = "same_weeks",
+                     settings: M.ForestSettings | M.BoostingSettings = M.FOREST_WEEKLY) -> DataFrame:
     """Predicted quantity of the target month per stocked series with enough history."""
     feat.validate_target("month", year, month, None)
-    return _forecast(spark, data_dir, feat.MONTHLY, year, month, None, M.FOREST_WEEKLY, output, history)
+    return _forecast(spark, data_dir, feat.MONTHLY, year, month, None, settings, output, history)
 
 
 def forecast(spark: SparkSession, data_dir: str, period: str, year: int, month: int, week: int | None = None,
@@ -81,18 +82,17 @@ def forecast(spark: SparkSession, data_dir: str, period: str, year: int, month:
 
 
 def ordered_rows(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
-    """Feature rows of a grain with their ordered position and train/test split, persisted."""
-    return splits.ordered_split(features_for(spark, data_dir, grain), grain).persist(StorageLevel.MEMORY_AND_DISK)
+    """Feature rows of a grain with their ordered position and train/test split, written once."""
+    return cut_lineage(splits.ordered_split(features_for(spark, data_dir, grain), grain))
 
 
 def _fit(spark: SparkSession, data_dir: str, grain: str, settings) -> DataFrame:
-    g = feat.grain_of(grain)
-    rows = ordered_rows(spark, data_dir, grain)
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    keys = [*feat.SERIES, *g.periods, M.LABEL]
-    scored, _ = M.fit_and_predict(train, test, g, settings, keys)
-    return scored
+    return _fit_rows(ordered_rows(spark, data_dir, grain), feat.grain_of(grain), settings)
+
+
+def _fit_rows(rows: DataFrame, grain: feat.Grain, settings) -> DataFrame:
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    return M.fit_and_predict(train, test, grain, settings, [*feat.SERIES, *grain.periods, M.LABEL])[0]
 
 
 def fit_random_forest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,16 +112,15 @@ def fit_boosted_trees_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_vectors(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
-    """Training rows of the ordered split as (features, label, fold), persisted.
+    """Training rows of the ordered split as (features, label, fold), written once.
 
     The warehouse encoding is fitted over all feature rows, as the backtests do.
     """
     g = feat.grain_of(grain)
     split, train_rows = splits.ordered_split_with_size(features_for(spark, data_dir, grain), g)
-    rows = split.persist(StorageLevel.MEMORY_AND_DISK)
-    encoder = M.fit_encoder(rows, g)
+    rows = cut_lineage(split)
     folded = splits.contiguous_folds(rows, train_rows=train_rows)
-    return encoder.transform(folded).select(M.FEATURES, M.LABEL, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(M.fit_encoder(rows, g).transform(folded).select(M.FEATURES, M.LABEL, "fold"))
 
 
 _PRESETS = {
@@ -161,28 +160,50 @@ def best_setting(results: DataFrame) -> dict:
     return results.where(F.col("is_best")).limit(1).collect()[0].asDict()
 
 
+def search_both(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    """The best forest and boosting setting of a grain, one row each; both searches use the same folds."""
+    vectors, grids = fold_vectors(spark, data_dir, grain), _PRESETS[grain][2:]
+    best = [{"grain": grain, "model": model, **best_setting(run(spark, vectors, grid))} for model, run, grid in (
+        ("random_forest", search.forest_grid_search, grids[0]), ("boosted_trees", search.boosting_random_search, grids[1]))]
+    log.info("best %s settings: %s", grain, best)
+    return spark.createDataFrame([[row.get(name) for name in schemas.BEST_SETTINGS.names] for row in best], schemas.BEST_SETTINGS)
+
+
 def backtest(spark: SparkSession, data_dir: str, grain: str, report: str | None = None) -> DataFrame:
     """Search both model families, then fit both presets and score them on the test rows.
 
     The best searched settings are logged and written next to the run (``report``
     folder); the final fits use the presets, so the reported errors are those of the presets.
     """
-    forest_preset, boosting_preset = _PRESETS[grain][:2]
-    best_forest = best_setting(forest_search(spark, data_dir, grain))
-    best_boosting = best_setting(boosting_search(spark, data_dir, grain))
-    log.info("best %s forest setting: %s; best boosting setting: %s", grain, best_forest, best_boosting)
     out = report or run_path(spark, f"backtest_{grain}")
-    spark.createDataFrame(
-        [("random_forest", str(best_forest)), ("boosted_trees", str(best_boosting))],
-        StructType([StructField("model", StringType()), StructField("best_setting", StringType())]),
-    ).write.mode("overwrite").parquet(f"{out}/best_settings")
+    search_both(spark, data_dir, grain).write.mode("append").parquet(f"{out}/best_settings")
+    g, rows = feat.grain_of(grain), ordered_rows(spark, data_dir, grain)
     parts = []
-    for name, settings in (("random_forest", forest_preset), ("boosted_trees", boosting_preset)):
-        scored = _fit(spark, data_dir, grain, settings)
+    for name, settings in zip(("random_forest", "boosted_trees"), _PRESETS[grain][:2]):
+        scored = _fit_rows(rows, g, settings)
         parts.append(splits.regression_metrics(scored, M.LABEL, M.PREDICTION).select(F.lit(name).alias("model"), "*"))
     return parts[0].unionByName(parts[1])
 
 
+def backtest_best_settings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The best forest and boosting settings per grain, written to ``output`` and read back.
+
+    Settings that a model doesn't have are null. ``searched_settings`` turns a row into settings for a forecast.
+    """
+    out = output or run_path(spark, "best_settings")
+    search_both(spark, data_dir, "weekly").unionByName(search_both(spark, data_dir, "monthly")).write.parquet(out)
+    return spark.read.schema(schemas.BEST_SETTINGS).parquet(out)
+
+
+def searched_settings(settings: DataFrame, grain: str, model: str = "random_forest") -> M.ForestSettings | M.BoostingSettings:
+    """A grain's best settings from a table of ``backtest_best_settings``, for the ``settings`` of a forecast."""
+    row = settings.where((F.col("grain") == grain) & (F.col("model") == model)).first()
+    if row is None:
+        raise ValueError(f"no searched settings for {grain} {model}")
+    kind, keys = (M.ForestSettings, search.FOREST_KEYS) if model == "random_forest" else (M.BoostingSettings, search.BOOSTING_KEYS)
+    return kind(**{key: row[key] for key in keys})
+
+
 def backtest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(spark, data_dir, "weekly")
 

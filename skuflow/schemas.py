@@ -108,6 +108,22 @@ ABC_XYZ_TABLE = _struct(
     ("xyz_category", StringType()),
 )
 
+#: The best searched settings per forecast grain and model; settings that a model doesn't have are null.
+BEST_SETTINGS = _struct(
+    ("grain", StringType()),
+    ("model", StringType()),
+    ("num_trees", IntegerType()),
+    ("rounds", IntegerType()),
+    ("max_depth", IntegerType()),
+    ("min_rows_to_split", IntegerType()),
+    ("min_rows_per_leaf", IntegerType()),
+    ("learning_rate", DoubleType()),
+    ("subsample", DoubleType()),
+    ("colsample", DoubleType()),
+    ("min_split_gain", DoubleType()),
+    ("mean_mse", DoubleType()),
+)
+
 #: Sales rows loaded batch by batch keep the batch they came from.
 BATCH_SALES = StructType([StructField("source_file", StringType(), True)] + list(SALES.fields))
 

@@ -71,9 +71,10 @@ def test_scorer_matches_mllib_boosting_prefix(spark, vectors):
     assert np.isclose(dict(S.boosting_errors(trees, x, y, [5], 3))[5], np.sum((y - mllib5) ** 2))
 
 
-def test_forest_grid_search_scores_every_setting(spark, vectors):
+@pytest.mark.parametrize("shared_rows", [0, 1000])
+def test_forest_grid_search_scores_every_setting(spark, vectors, shared_rows):
     grid = {"num_trees": [3, 5], "max_depth": [2, 4], "min_rows_to_split": [6, 40], "min_rows_per_leaf": [2, 5]}
-    out = S.forest_grid_search(spark, vectors, grid, parallelism=2).collect()
+    out = S.forest_grid_search(spark, vectors, grid, parallelism=2, shared_rows=shared_rows).collect()
     assert len(out) == 16
     assert len({tuple(r[k] for k in S.FOREST_KEYS) for r in out}) == 16
     assert sum(r.is_best for r in out) == 1
@@ -82,10 +83,11 @@ def test_forest_grid_search_scores_every_setting(spark, vectors):
     assert all(np.isfinite(r.mean_mse) and r.mean_mse >= 0 for r in out)
 
 
-def test_boosting_random_search_draws_distinct_settings(spark, vectors):
+@pytest.mark.parametrize("shared_rows", [0, 1000])
+def test_boosting_random_search_draws_distinct_settings(spark, vectors, shared_rows):
     grid = {"rounds": [4, 8], "max_depth": [2, 3], "learning_rate": [0.1, 0.2], "subsample": [0.8, 1.0],
             "colsample": [1.0], "min_split_gain": [0.0]}
-    out = S.boosting_random_search(spark, vectors, grid, n=6, parallelism=2).collect()
+    out = S.boosting_random_search(spark, vectors, grid, n=6, parallelism=2, shared_rows=shared_rows).collect()
     keys = {tuple(r[k] for k in S.BOOSTING_KEYS) for r in out}
     assert len(out) == 6 and len(keys) == 6
     assert all(r.rounds in grid["rounds"] and r.max_depth in grid["max_depth"] for r in out)
