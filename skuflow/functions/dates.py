@@ -49,6 +49,13 @@ def parse_order_date(col: Column | str, input_type=None) -> Column:
     return F.when(_fails(c, parsed), failure).otherwise(parsed)
 
 
+def parse_iso_date(col: Column | str) -> Column:
+    """The date that yyyy-mm-dd text names; null if it has another form or no such day exists."""
+    c = F.col(col) if isinstance(col, str) else col
+    parsed = c.try_cast("date")
+    return F.when(parsed.cast("string") == c, parsed)
+
+
 def week_start(col: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "week")

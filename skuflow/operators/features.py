@@ -10,6 +10,7 @@ Lags count rows, not calendar periods: periods without sales have no row.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -180,6 +181,15 @@ def validate_target(period: str, year: int, month: int, week: int | None) -> Non
         raise ValueError(f"a weekly target needs a week from 1 to 53, not {week!r}")
 
 
+def first_day(year: int, month: int, week: int) -> dt.date:
+    """The Monday of the ISO week that has days in the given month."""
+    days = [dt.date(year, month, 1) + dt.timedelta(days=k) for k in range(31)]
+    found = [day for day in days if day.month == month and day.isocalendar().week == week]
+    if not found:
+        raise ValueError(f"week {week} has no day in {year}-{month:02d}")
+    return found[0] - dt.timedelta(days=found[0].weekday())
+
+
 def forecast_rows(sales: DataFrame, inventory: DataFrame, grain: Grain | str, year: int, month: int,
                   week: int | None = None, include_current: bool = True) -> DataFrame:
     """Feature rows of every series, placeholders for the target period included, warm-up dropped.

@@ -49,6 +49,20 @@ def descending_running_total(df: DataFrame, value_col: str, out_col: str = "runn
     return df.join(running, value_col, "left")
 
 
+def descending_rank(df: DataFrame, value_col: str, out_col: str = "rank") -> DataFrame:
+    """Adds 1 plus the number of rows with a higher value: ties share a rank and the next ranks are skipped.
+
+    Rows with a null value get a null rank.
+    """
+    v = F.col(value_col)
+    levels = _in_ranges(df.where(v.isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_rows")), [v.desc()])
+    offsets = levels.groupBy(_RANGE).agg(F.sum("_rows").alias("_rows")).select(
+        _RANGE, F.coalesce(_before("_rows"), F.lit(0)).alias("_offset"))
+    higher = Window.partitionBy(_RANGE).orderBy(v.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rank = 1 + F.col("_offset") + F.coalesce(F.sum("_rows").over(higher), F.lit(0))
+    return df.join(levels.join(F.broadcast(offsets), _RANGE).select(v, rank.alias(out_col)), value_col, "left").select(*df.columns, out_col)
+
+
 def global_row_number(df: DataFrame, order: list[str], out_col: str = "position") -> DataFrame:
     """Adds the 1-based row number in the order of the columns ``order``, nulls first.
 

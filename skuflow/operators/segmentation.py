@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import week_start
 from ..session import cut_lineage
-from .ordering import descending_running_total
+from .ordering import descending_rank, descending_running_total
 
 #: Exact money amounts (sums of whole cents).
 CENT_SUMS = "decimal(38,2)"
@@ -50,9 +50,16 @@ def revenue_by_sku(sales: DataFrame) -> DataFrame:
     return revenue_cents(sales).select("sku_id", F.col("revenue_cents").cast("double").alias("revenue_per_id"))
 
 
-def revenue_ranking(sales: DataFrame) -> DataFrame:
-    """SKUs by falling total revenue (ties by sku_id), for reports; a global sort, so use on output only."""
-    return revenue_by_sku(sales).orderBy(F.col("revenue_per_id").desc_nulls_last(), "sku_id")
+def revenue_order(sales: DataFrame, names: DataFrame) -> DataFrame:
+    """Every sold SKU with its name and revenue, ranked by falling revenue; equal revenues share a rank.
+
+    Revenue is summed in cents and is 0 where every line's is null. ``names`` holds one
+    sku_name per sku_id; a SKU without one gets a null name.
+    """
+    revenue = revenue_cents(sales).select("sku_id", F.coalesce("revenue_cents", F.lit(0).cast(CENT_SUMS)).alias("revenue_cents"))
+    ranked = descending_rank(cut_lineage(revenue), "revenue_cents", "revenue_rank").join(names.select("sku_id", "sku_name"), "sku_id", "left")
+    return ranked.select("revenue_rank", "sku_id", "sku_name", F.col("revenue_cents").cast("double").alias("revenue_per_id")).orderBy(
+        "revenue_rank", "sku_id")
 
 
 def revenue_with_inventory_cents(sales: DataFrame, inventory: DataFrame, distinct_skus: bool = False) -> DataFrame:

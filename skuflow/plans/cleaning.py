@@ -15,24 +15,15 @@ from .. import schemas
 from ..functions.dates import parse_order_date as parse_order_date_expr
 from ..functions.parsing import parse_money, parse_number, rescale_quantity as rescale_expr, stock_value as value_expr
 from ..operators import cleaning
-from ..session import cut_lineage, run_path
+from ..session import run_path
 from ..sources import tables
-from ..sources.sinks import append_table, read_csv, write_csv
+from ..sources.sinks import append_table, read_csv, replace_table, write_csv
 from .common import INVENTORY_CTE, SALES_CTE, inventory, sales, with_ctes
 
 
-def _write_table(df: DataFrame, table: str, schema) -> DataFrame:
-    """Overwrite ``table`` with ``df`` and return the table read back.
-
-    The rows are computed first, so a value that fails to clean leaves the old table as it was.
-    """
-    cut_lineage(df).write.mode("overwrite").parquet(table)
-    return df.sparkSession.read.schema(schema).parquet(table)
-
-
 def clean_sales(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the typed sales table (every export line, blank-header columns dropped, dates parsed); return it."""
-    return _write_table(sales(spark, data_dir), table or run_path(spark, "sales"), schemas.SALES)
+    return replace_table(sales(spark, data_dir), table or run_path(spark, "sales"), schemas.SALES)
 
 
 def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +38,7 @@ def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_inventory(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the typed inventory table cleaned from the raw stock export; return it."""
-    return _write_table(inventory(spark, data_dir), table or run_path(spark, "inventory"), schemas.INVENTORY)
+    return replace_table(inventory(spark, data_dir), table or run_path(spark, "inventory"), schemas.INVENTORY)
 
 
 def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +106,13 @@ def export_inventory_csv(spark: SparkSession, data_dir: str, path: str | None =
     return read_csv(spark, target, schemas.INVENTORY, text=True)
 
 
+def export_sales_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the cleaned sales as CSV with ISO dates (replacing the last export) and return them read back typed."""
+    target = path or run_path(spark, "sales_csv")
+    write_csv(sales(spark, data_dir), target)
+    return read_csv(spark, target, schemas.SALES, text=True)
+
+
 def append_sales_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append the cleaned sales rows to the sales table in one validated load; return the table.
 
@@ -162,7 +160,8 @@ STOCK_VALUE_SQL = with_ctes(INVENTORY_CTE, body="SELECT sku_id, warehouse_id, cu
 PARSE_ORDER_DATE_SQL = """SELECT order_date AS order_date_text, CAST(strptime(order_date, '%d-%b-%y') AS DATE) AS order_date
 FROM (SELECT DISTINCT order_date FROM order_lines)"""
 
-#: The inventory as it comes back from CSV.
+#: Sales and inventory as they come back from CSV.
+EXPORT_SALES_CSV_SQL = CLEAN_SALES_SQL
 EXPORT_INVENTORY_CSV_SQL = CLEAN_INVENTORY_SQL
 
 #: The sales table after one load.

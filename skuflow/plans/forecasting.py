@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,17 +35,30 @@ from .features import TARGET, features_for
 log = logging.getLogger(__name__)
 
 
-def _forecast(spark: SparkSession, data_dir: str, grain: feat.Grain, year: int, month: int, week: int | None,
-              settings: M.ForestSettings | M.BoostingSettings, output: str | None, history: str = "same_weeks") -> DataFrame:
-    rows = feat.forecast_rows(sales(spark, data_dir), inventory(spark, data_dir), grain, year, month, week)
-    labelled = cut_lineage(feat.period_split(rows, grain, year, month, week, history).where(F.col("split") != "unused"))
-    train = labelled.where(F.col("split") == "train")
-    score = labelled.where(F.col("split") == "score")
+def _labelled(sold: DataFrame, stock: DataFrame, grain: feat.Grain, year: int, month: int, week: int | None,
+              history: str = "same_weeks") -> DataFrame:
+    """Feature rows labelled 'train' or 'score' for a target period, written once."""
+    rows = feat.forecast_rows(sold, stock, grain, year, month, week)
+    return cut_lineage(feat.period_split(rows, grain, year, month, week, history).where(F.col("split") != "unused"))
+
+
+def _predicted(labelled: DataFrame, grain: feat.Grain, settings: M.ForestSettings | M.BoostingSettings = M.FOREST_WEEKLY) -> DataFrame:
+    """The 'score' rows' keys and predictions by a model trained on the 'train' rows, written once."""
+    train, score = (labelled.where(F.col("split") == part) for part in ("train", "score"))
     if train.limit(1).count() == 0:
         raise ValueError("no training rows before the target period")
-    keys = [*feat.SERIES, *grain.periods]
-    predictions, _ = M.fit_and_predict(train, score, grain, settings, keys)
-    predictions = cut_lineage(predictions)
+    return cut_lineage(M.fit_and_predict(train, score, grain, settings, [*feat.SERIES, *grain.periods])[0])
+
+
+def week_forecast(sold: DataFrame, stock: DataFrame, year: int = TARGET[0], month: int = TARGET[1], week: int = TARGET[2]) -> DataFrame:
+    """The target week's forecast from cleaned sales and inventory rows, without storing it."""
+    return _predicted(_labelled(sold, stock, feat.WEEKLY, year, month, week), feat.WEEKLY)
+
+
+def _forecast(spark: SparkSession, data_dir: str, grain: feat.Grain, year: int, month: int, week: int | None,
+              settings: M.ForestSettings | M.BoostingSettings, output: str | None, history: str = "same_weeks") -> DataFrame:
+    labelled = _labelled(sales(spark, data_dir), inventory(spark, data_dir), grain, year, month, week, history)
+    predictions = _predicted(labelled, grain, settings)
     out = output or run_path(spark, f"forecast_{grain.name}")
     write_csv(predictions, f"{out}/predictions_csv")
     if grain is feat.WEEKLY:
@@ -81,6 +95,40 @@ def forecast(spark: SparkSession, data_dir: str, period: str, year: int, month:
     return forecast_monthly(spark, data_dir, year, month, output, history)
 
 
+def forecast_vs_actual(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 11, week: int = 46) -> DataFrame:
+    """A past week's forecast from the sales before it, beside the week before and what was then sold.
+
+    Sales from the week's Monday on reach neither the features nor the training. A
+    series without lines in the week sold 0. Nothing is added to the stored predictions.
+    """
+    lines, monday = sales(spark, data_dir), feat.first_day(year, month, week)
+    labelled = _labelled(lines.where(F.col("order_date") < monday), inventory(spark, data_dir), feat.WEEKLY, year, month, week)
+    keys = [*feat.SERIES, *feat.WEEKLY.periods]
+    last = labelled.where(F.col("split") == "score").select(*keys, F.col("lag_1").alias("last_quantity"))
+    in_week = lines.where(F.col("order_date").between(monday, monday + dt.timedelta(days=6)))
+    sold = in_week.groupBy(*feat.SERIES).agg(F.sum("order_quantity").alias("sold"))
+    return _predicted(labelled, feat.WEEKLY).join(last, keys).join(sold, list(feat.SERIES), "left").select(
+        *keys, M.PREDICTION, "last_quantity", F.coalesce("sold", F.lit(0.0)).alias("actual_quantity"))
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much to order for every SKU stocked at a warehouse.
+
+    The reorder point is the forecast demand until the latest delivery, and the
+    proposal is what the stock on hand lacks of it. Both are null where the forecast
+    or the lead time is unknown. Repeated inventory rows count once.
+    """
+    rows = inventory(spark, data_dir)
+    stock = rows.dropna(subset=list(feat.SERIES)).distinct().groupBy(*feat.SERIES).agg(
+        F.sum(F.coalesce("current_inventory_quantity", F.lit(0.0))).alias("stock_on_hand"),
+        F.max("maximum_lead_time").alias("maximum_lead_time"))
+    forecasts = week_forecast(sales(spark, data_dir), rows).select(*feat.SERIES, M.PREDICTION)
+    planned = stock.join(forecasts, list(feat.SERIES), "left").withColumn(
+        "reorder_point", F.col(M.PREDICTION) * F.col("maximum_lead_time") / 7)
+    lacking = F.col("reorder_point") - F.col("stock_on_hand")
+    return planned.withColumn("order_proposal", F.when(lacking < 0, 0.0).otherwise(lacking))
+
+
 def ordered_rows(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     """Feature rows of a grain with their ordered position and train/test split, written once."""
     return cut_lineage(splits.ordered_split(features_for(spark, data_dir, grain), grain))

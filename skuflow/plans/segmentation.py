@@ -20,6 +20,11 @@ def revenue_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.revenue_by_sku(tables.order_lines(spark, data_dir))
 
 
+def revenue_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sold SKUs by falling revenue, with rank and product name."""
+    return seg.revenue_order(tables.order_lines(spark, data_dir), tables.sku_names(spark, data_dir))
+
+
 def revenue_with_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-SKU revenue attached to every inventory row (full outer join)."""
     return seg.revenue_with_inventory(tables.order_lines(spark, data_dir), inventory(spark, data_dir))
@@ -178,3 +183,11 @@ SEGMENT_STOCK_VALUE_SQL = with_ctes(
 FROM inventory i LEFT JOIN (SELECT DISTINCT sku_id, abc_category, xyz_category FROM classes) c
      ON i.sku_id = c.sku_id
 GROUP BY 1, 2""")
+
+#: Sold SKUs by revenue; ties share a rank.
+REVENUE_ORDER_SQL = """
+WITH revenue AS (
+    SELECT sku_id, COALESCE(SUM(CAST(revenue AS DECIMAL(18,2))), 0) AS total FROM order_lines GROUP BY sku_id
+)
+SELECT RANK() OVER (ORDER BY total DESC) AS revenue_rank, sku_id, sku_name, CAST(total AS DOUBLE) AS revenue_per_id
+FROM revenue LEFT JOIN sku_names USING (sku_id)"""

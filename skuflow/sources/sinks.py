@@ -1,4 +1,4 @@
-"""Writers: validated all-or-nothing appends to Parquet tables, and CSV folders.
+"""Writers: validated all-or-nothing appends to Parquet tables, replaced tables, and CSV exports.
 
 Appends go to a table folder in which every load is its own ``load_id=...``
 folder. A one-row record in the folder ``<table>_commits`` makes the load part of
@@ -13,10 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from ..functions.dates import parse_iso_date
 from ..operators.cleaning import BLANK_HEADER
-from ..session import cut_lineage
+from .versions import TableLoad, current_folder
 
 LOAD_COLUMN = "load_id"
 
@@ -38,7 +39,8 @@ def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
         if src == f.dataType:
             cols.append(F.col(f.name))
             continue
-        cast = F.col(f.name).try_cast(f.dataType)
+        as_date = isinstance(src, StringType) and isinstance(f.dataType, DateType)
+        cast = parse_iso_date(f.name) if as_date else F.col(f.name).try_cast(f.dataType)
         failure = F.raise_error(F.concat(F.lit(f"value does not fit {f.name} {f.dataType.simpleString()}: "),
                                          F.col(f.name).cast("string")))
         cols.append(F.when(F.col(f.name).isNotNull() & cast.isNull(), failure).otherwise(cast).alias(f.name))
@@ -86,6 +88,23 @@ def append_table(df: DataFrame, table: str, schema: StructType) -> DataFrame:
     return read_loads(df.sparkSession, table, schema)
 
 
+def load_table(load: TableLoad, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Write the new version of a table within ``load``, every value checked; return it as the load reads it."""
+    conform_to_schema(rows, schema).write.parquet(load.new_folder(name))
+    return load.read(name, schema)
+
+
+def replace_table(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """Replace the table kept in the folder ``table`` by ``rows`` and return it read back.
+
+    If a value fails or the job stops, the old rows stay.
+    """
+    load = TableLoad(rows.sparkSession, table)
+    stored = load_table(load, "rows", rows, schema)
+    load.commit()
+    return stored
+
+
 #: CSV options that keep values exactly: no trimming, quotes where needed, empty text distinct from null.
 CSV_OPTIONS = {
     "header": "true",
@@ -102,19 +121,26 @@ CSV_OPTIONS = {
 _EMPTY = "\0empty"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite the CSV folder at ``path`` with ``df``, one header line per file.
+def write_csv(df: DataFrame, path: str) -> str:
+    """Replace the CSV export kept in the folder ``path`` by ``df``, one header line per file.
 
-    The rows are computed first, so a value that fails leaves the old folder as it was.
+    Returns the folder with the new files, for readers other than ``read_csv``. If
+    a value fails or the job stops, the old export stays.
     """
-    cut_lineage(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    load = TableLoad(df.sparkSession, path)
+    folder = load.new_folder("files")
+    df.write.options(**CSV_OPTIONS).csv(folder)
+    load.commit()
+    return folder
 
 
 def read_csv(spark, path: str, schema: StructType | None = None, text: bool = False) -> DataFrame:
-    """Read a CSV folder written by ``write_csv``.
+    """Read the CSV export that ``write_csv`` keeps in the folder ``path``.
 
-    With ``text`` every column is read as a string and then cast to ``schema``.
+    With ``text`` every column is read as a string and then converted to ``schema``; a
+    value that does not fit fails the job, as does a date not written yyyy-mm-dd.
     """
+    path = current_folder(spark, path, "files")
     reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY).option("mode", "FAILFAST").option("multiLine", "true")
 
     def rows(own: StructType | None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..session import table_path
+from .versions import TableLoad, stored_table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
@@ -38,11 +39,6 @@ def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_sites", schemas.WAREHOUSE_SITES)
 
 
-def catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A whole table from the session catalog."""
-    return spark.table(name)
-
-
 def jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
                partitions: int | None = None) -> DataFrame:
@@ -70,17 +66,24 @@ def read_export_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
-def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create the five typed tables as empty Parquet folders under ``root``; return their paths.
+#: The tables of a sales database and their columns.
+DECLARED_TABLES = {
+    "sales": schemas.SALES,
+    "inventory": schemas.INVENTORY,
+    "weekly_prediction_data": schemas.WEEKLY_PREDICTION_DATA,
+    "weekly_predicted_data": schemas.WEEKLY_PREDICTED_DATA,
+    "abc_xyz_table": schemas.ABC_XYZ_TABLE,
+}
 
-    Existing tables are left as they are.
-    """
-    made = {}
-    for name, schema in (("sales", schemas.SALES), ("inventory", schemas.INVENTORY),
-                         ("weekly_prediction_data", schemas.WEEKLY_PREDICTION_DATA),
-                         ("weekly_predicted_data", schemas.WEEKLY_PREDICTED_DATA),
-                         ("abc_xyz_table", schemas.ABC_XYZ_TABLE)):
-        path = f"{root.rstrip('/')}/{name}"
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-        made[name] = path
-    return made
+
+def create_tables(spark: SparkSession, root: str) -> None:
+    """Create the declared tables, all empty, in the store ``root``; tables already there are emptied."""
+    load = TableLoad(spark, root)
+    for name, schema in DECLARED_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(load.new_folder(name))
+    load.commit()
+
+
+def declared_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A whole declared table of the store ``root`` by name."""
+    return stored_table(spark, root, name, DECLARED_TABLES[name])

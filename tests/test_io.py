@@ -12,8 +12,10 @@ from skuflow import schemas
 from skuflow.operators.cleaning import clean_sales
 from skuflow.sources import batches
 from skuflow.sources.batches import BatchLoadError, load_batches, read_batch_table
+from skuflow.sources.csv_files import read_csv_records
 from skuflow.sources.objects import object_manifest, object_store_scan
-from skuflow.sources.sinks import append_table, read_csv, read_loads, write_csv
+from skuflow.sources.sinks import append_table, read_csv, read_loads, replace_table, write_csv
+from skuflow.sources.versions import TableLoad, stored_table
 
 
 def _export(spark, batches):
@@ -139,31 +141,99 @@ def test_object_scan_and_manifest(spark, scratch):
 
 def test_export_csv_reader_and_table_creation(spark, scratch):
     from skuflow.operators.cleaning import clean_inventory
-    from skuflow.sources.tables import create_tables, read_export_csv
+    from skuflow.sources.tables import DECLARED_TABLES, create_tables, declared_table, read_export_csv
     path = f"{scratch}/inventory.csv"
     # A made-up raw stock export: padded money, Indian digit grouping, a quoted comma, CRLF and blank rows.
     with open(path, "w", newline="") as fh:
         fh.write('SKU ID,Vendor Name,Warehouse ID,Current Inventory Quantity, Cost per SKU , Total Value ,'
                  'Units (Nos/Kg),Average Lead Time (days),Maximum Lead Time (days), Unit Price \r\n')
-        fh.write('0001AA,"Frayne, Bolt & Co",W1,7210, 20.13 ," 1,45,168.17 ",Kg,7,9, 42.62 \r\n')
-        fh.write('0002AB,Quillon Traders ,W2,100," 1,247.08 ", -   ,Kg,3,5," 1,900.00 "\r\n')
+        fh.write('0001AA,"Frayne, Bolt & Co",W1,3300, 12.50 ," 9,99,999.99 ",Kg,7,9, 31.40 \r\n')
+        fh.write('0002AB,Quillon Traders ,W2,100," 2,010.50 ", -   ,Kg,3,5," 2,345.00 "\r\n')
         fh.write(',,,,,,,,,\r\n')
     clean = clean_inventory(read_export_csv(spark, path)).collect()
     assert [(r.sku_id, r.vendor_name, r.current_inventory_quantity, r.cost_per_sku, r.total_value, r.unit_price)
-            for r in clean] == [("0001AA", "Frayne, Bolt & Co", 721.0, 20.13, 14514.0, 42.62),
-                                ("0002AB", "Quillon Traders ", 10.0, 1247.08, 12471.0, 1900.0)]
-    tables = create_tables(spark, f"{scratch}/db")
-    assert spark.read.parquet(tables["sales"]).schema == schemas.SALES
+            for r in clean] == [("0001AA", "Frayne, Bolt & Co", 330.0, 12.5, 4125.0, 31.4),
+                                ("0002AB", "Quillon Traders ", 10.0, 2010.5, 20105.0, 2345.0)]
+    create_tables(spark, f"{scratch}/db")
+    for name, schema in DECLARED_TABLES.items():
+        table = declared_table(spark, f"{scratch}/db", name)
+        assert table.schema == schema and table.count() == 0
 
 
-def test_clean_sales_writes_nothing_on_a_bad_date(spark, scratch):
-    from skuflow.plans.cleaning import _write_table
-    export = _export(spark, GOOD + [("b/9.csv", 3, "31-Feb-21", "0003AC", 1.0)])
+def test_a_bad_date_keeps_the_old_table(spark, scratch):
+    export, bad = _export(spark, GOOD), _export(spark, GOOD + [("b/9.csv", 3, "31-Feb-21", "0003AC", 1.0)])
     target = f"{scratch}/sales"
+    assert replace_table(clean_sales(export), target, schemas.SALES).count() == 4
     with pytest.raises(Exception):
-        _write_table(clean_sales(export), target, schemas.SALES)
-    assert not os.path.exists(target) or not [f for f in os.listdir(target) if f.endswith(".parquet")]
-    assert _write_table(clean_sales(_export(spark, GOOD)), target, schemas.SALES).count() == 4
+        replace_table(clean_sales(bad), target, schemas.SALES)
+    assert stored_table(spark, target, "rows", schemas.SALES).count() == 4
+    assert replace_table(clean_sales(export.limit(1)), target, schemas.SALES).count() == 1
+    assert stored_table(spark, target, "rows", schemas.SALES).count() == 1
+
+
+@pytest.mark.parametrize("stops_at", ["a", "b", "commit", None])
+def test_tables_of_a_load_switch_together(spark, scratch, stops_at):
+    """A load that stops while it writes a table, or before its commit, changes no table."""
+    def load(value):
+        own = TableLoad(spark, scratch)
+        for name in ("a", "b"):
+            if value == 2 and stops_at == name:
+                spark.range(3).write.parquet(own.new_folder(name) + "/_temporary/0")
+                return
+            spark.range(value).write.parquet(own.new_folder(name))
+            assert own.read(name, "id long").count() == value
+        if value == 1 or stops_at is None:
+            own.commit()
+
+    load(1)
+    load(2)
+    expected = 2 if stops_at is None else 1
+    assert [stored_table(spark, scratch, name, "id long").count() for name in ("a", "b")] == [expected] * 2
+    with pytest.raises(ValueError):
+        stored_table(spark, scratch, "c", "id long")
+
+
+def test_sales_csv_takes_only_iso_dates(spark, scratch):
+    # Made-up sales rows with awkward text.
+    sales = spark.createDataFrame([("SO1", dt.date(2021, 1, 5), ' a,"b"\r\n c ', "", None, 0.1, 1e-7, -3.0)] * 2, schemas.SALES)
+    write_csv(sales, scratch)
+    write_csv(sales, scratch)
+    assert read_csv(spark, scratch, schemas.SALES, text=True).collect() == sales.collect()
+    for text in ("05-Jan-21", "2021-02-30", "2021-1-5", "2021-01-05 ", "2021-01-05T00"):
+        write_csv(sales.withColumn("order_date", F.lit(text)), scratch)
+        with pytest.raises(Exception, match="does not fit order_date"):
+            read_csv(spark, scratch, schemas.SALES, text=True).collect()
+
+
+@pytest.mark.parametrize("bytes_per_task", [1 << 20, 100, 37])
+def test_csv_file_read_by_many_tasks(spark, scratch, bytes_per_task):
+    """Records keep their line breaks wherever the file is cut; made-up values."""
+    path, values = f"{scratch}/x.csv", [(f"{i:03d}", f'a "{i}",\r\n\n b', None if i % 3 else " 1,000 ") for i in range(30)]
+    with open(path, "w", newline="") as file:
+        file.write('SKU ID,Vendor Name, Unit Price \r\n,,""\r\n')
+        for sku, vendor, price in values:
+            doubled = vendor.replace('"', '""')
+            file.write(f'{sku},"{doubled}",' + ("" if price is None else f'"{price}"') + "\r\n")
+    settings = {"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.files.openCostInBytes": 0}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = read_csv_records(spark, path)
+        assert rows.columns == ["sku_id", "vendor_name", "unit_price"]
+        assert sorted(map(tuple, rows.collect()), key=str) == sorted([(None, None, None), *values], key=str)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_csv_file_that_is_missing_or_ragged_fails(spark, scratch):
+    with pytest.raises(Exception):
+        read_csv_records(spark, f"{scratch}/none.csv")
+    with open(f"{scratch}/x.csv", "w") as file:
+        file.write("a,b\n1,2\n1,2,3\n")
+    with pytest.raises(Exception):
+        read_csv_records(spark, f"{scratch}/x.csv").collect()
 
 
 @pytest.mark.parametrize("prefix, path", [

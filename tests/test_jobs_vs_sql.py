@@ -12,8 +12,8 @@ from skuflow.testing import compare, duckdb_rows
 
 JOBS = {
     cleaning: ["clean_sales", "clean_inventory", "drop_empty_rows", "drop_unnamed_columns", "parse_money_columns",
-               "rescale_quantity", "stock_value", "parse_order_date", "export_inventory_csv", "append_sales_table"],
-    segmentation: ["revenue_by_sku", "revenue_with_inventory", "cumulative_revenue_share", "abc_classification",
+               "rescale_quantity", "stock_value", "parse_order_date", "export_inventory_csv", "export_sales_csv", "append_sales_table"],
+    segmentation: ["revenue_by_sku", "revenue_order", "revenue_with_inventory", "cumulative_revenue_share", "abc_classification",
                    "weekly_sku_sales", "sales_variability", "xyz_classification", "abc_xyz", "abc_xyz_matrix",
                    "segment_stock_value"],
     profile: ["calendar_features", "period_features", "week_start", "monthly_trend", "monthly_seasonality",

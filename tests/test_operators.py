@@ -14,7 +14,7 @@ from skuflow import schemas
 from skuflow.operators import features as feat
 from skuflow.operators import segmentation as seg
 from skuflow.operators import splits
-from skuflow.operators.ordering import descending_running_total, global_row_number
+from skuflow.operators.ordering import descending_rank, descending_running_total, global_row_number
 
 # (sku, day of January 2021, quantity, revenue); total revenue is 1,000.
 LINES = [
@@ -236,6 +236,16 @@ def test_series_of_only_null_quantities(spark):
     assert got == [("s", 10, 0.0), ("s", 11, 0.0), ("t", 10, 0.0)]
 
 
-def test_revenue_ranking(spark):
-    got = [r.sku_id for r in seg.revenue_ranking(_sales(spark)).collect()]
-    assert got[:3] == ["sku1", "sku2", "sku3"] and set(got[-2:]) == {"sku5", "sku6"}
+def test_revenue_order_shares_ranks_of_ties(spark):
+    """Ties 1, 2, 2, 4 hold across ranges of the order; a SKU without revenue counts as 0."""
+    revenue = {"b": 50.0, "d": 20.0, "a": 20.0, "c": None, "e": -3.0}
+    rows = [(f"SO{i}", dt.date(2021, 1, 1), sku, "W1", "Retail", 1.0, None, r) for i, (sku, r) in enumerate(revenue.items())]
+    names = spark.createDataFrame([("a", "Bolt"), ("B", "other case")], "sku_id string, sku_name string")
+    got = seg.revenue_order(spark.createDataFrame(rows, schemas.SALES), names).collect()
+    assert [tuple(r) for r in got] == [(1, "b", None, 50.0), (2, "a", "Bolt", 20.0), (2, "d", None, 20.0), (4, "c", None, 0.0), (5, "e", None, -3.0)]
+
+
+def test_global_rank_equals_a_plain_rank(spark):
+    rows = spark.range(500).select((F.col("id") * 7 % 90).alias("v"))
+    plain = rows.select("v", F.rank().over(Window.orderBy(F.desc("v"))).alias("rank"))
+    assert sorted(descending_rank(rows, "v").collect()) == sorted(plain.collect())
\ No newline at end of file
