@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuflow.llm.groups import in_cells, map_cells, with_group_size
-from skuflow.llm.words import mix, portions, prefix_hash, span_hash, texts
+from skuflow.llm.words import mix, prefix_hash, span_hash, texts
 from skuflow.session import cut_lineage
 
 #: Letters are counted in this many buckets. An edit changes two counts by one at most.
@@ -30,6 +30,8 @@ STRETCH = 64
 KEYS_PER_TASK = 1_000_000
 #: Lines too short to compare by edits are boilerplate if they stand in this share of the documents, and in so many at least.
 BOILERPLATE_SHARE, BOILERPLATE_DOCUMENTS = 0.001, 20
+#: Bytes of text whose lines a task handles at a time; a longer line is handled whole.
+LINE_BYTES = 1 << 19
 #: Distinct lines under one key that one task compares.
 CELL = 2048
 #: Lines of a cell that each line is compared with first, from the cell's start and from just before the line.
@@ -79,20 +81,38 @@ def anchors(raw: np.ndarray, starts: np.ndarray, chars: np.ndarray, min_chars: i
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _blocks(items: list[bytes]) -> Iterator[tuple[list[bytes], list[int], list[int]]]:
+    """Texts in blocks of about ``LINE_BYTES``, long ones cut between lines; with each part's text number and first line."""
+    parts, owners, firsts, held = [], [], [], 0
+    for number, item in enumerate(items):
+        at = line = 0
+        while at >= 0:
+            end = item.find(b"\n", at + LINE_BYTES)
+            part = item[at:] if end < 0 else item[at:end]
+            parts.append(part), owners.append(number), firsts.append(line)
+            held += len(part)
+            if held >= LINE_BYTES:
+                yield parts, owners, firsts
+                parts, owners, firsts, held = [], [], [], 0
+            line += part.count(b"\n") + 1
+            at = end if end < 0 else end + 1
+    if parts:
+        yield parts, owners, firsts
+
+
 def _lines(batch: pa.RecordBatch, column: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Characters, and per line its start, length, document in the batch, number there and id."""
-    items = texts(batch.column(column))
-    for first, last in portions(items):
-        part = [t.decode() for t in items[first:last]]
+    for parts, owners, firsts in _blocks(texts(batch.column(column))):
+        part = [t.decode() for t in parts]
         raw = np.frombuffer("\n".join(part).encode("utf-32-le"), np.uint32)
         stops = np.append(np.flatnonzero(raw == 10), len(raw))
         starts = np.concatenate(([0], stops[:-1] + 1))
         opening = np.cumsum([0, *(len(t) + 1 for t in part[:-1])])
-        document = np.searchsorted(opening, starts, side="right") - 1
-        line = np.arange(len(starts)) - np.searchsorted(starts, opening)[document]
+        own = np.searchsorted(opening, starts, side="right") - 1
+        line = np.arange(len(starts)) - np.searchsorted(starts, opening)[own] + np.array(firsts)[own]
         sums = prefix_hash(raw)
         ids = mix(span_hash(sums, starts, stops) + (stops - starts).astype(np.uint64)).view(np.int64)
-        yield raw, starts, stops - starts, first + document, line, ids
+        yield raw, starts, stops - starts, np.array(owners)[own], line, ids
 
 
 def split_lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -257,7 +277,8 @@ def confirmed(pairs: DataFrame, firsts: DataFrame, documents: DataFrame, max_edi
     return both.mapInArrow(run, "line_id long").distinct()
 
 
-def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | None = None) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | None = None,
+                   boilerplate_share: float = BOILERPLATE_SHARE, boilerplate_documents: int = BOILERPLATE_DOCUMENTS) -> DataFrame:
     """(row, removed): per document row, the numbers of its lines that repeat an earlier one.
 
     ``documents`` has doc_id, row and text, where row identifies a document.
@@ -265,12 +286,12 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | N
     if min_chars <= (max_edits or 1):
         raise ValueError("lines compared by edits must be longer than the edits allowed")
     lines = cut_lineage(split_lines(documents, min_chars))
-    size = lines.agg(F.sum("chars"), F.approx_count_distinct("row")).first()
+    chars = lines.agg(F.sum("chars")).first()[0] or 0
     firsts = cut_lineage(lines.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "row", "line", "chars", "letters")).alias("f"), F.count(F.lit(1)).alias("times"))
         .select("line_id", "times", "f.*"))
     # A line has about one key per eight characters.
-    met = with_group_size(cut_lineage(shared_keys(documents, min_chars, max_edits, (size[0] or 0) // 8 // KEYS_PER_TASK + 1)), "key", "line_id")
+    met = with_group_size(cut_lineage(shared_keys(documents, min_chars, max_edits, chars // 8 // KEYS_PER_TASK + 1)), "key", "line_id")
     order = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_order")
     cells = cut_lineage(in_cells(met, "key", "line_id", CELL).drop("key").join(
         firsts.select("line_id", order, "row", "line", "chars", "letters"), "line_id"))
@@ -283,7 +304,7 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | N
         near = near.union(confirmed(more, firsts, documents, max_edits))
     near = near.withColumn("near", F.lit(True))
     place = F.struct("doc_id", "row", "line").alias("place")
-    least = max(BOILERPLATE_DOCUMENTS, BOILERPLATE_SHARE * size[1])
+    least = max(boilerplate_documents, boilerplate_share * documents.count())
     common = (lines.filter(F.col("chars") < min_chars).groupBy("line_id").agg(F.countDistinct("row").alias("documents"))
               .filter(F.col("documents") >= least).select("line_id", F.lit(True).alias("common")))
     again = (firsts.select("line_id", "times", "chars", place).join(near, "line_id", "left").join(common, "line_id", "left")
@@ -292,29 +313,33 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | N
             .filter("near or here <> place").groupBy("row").agg(F.collect_set("line").alias("removed")))
 
 
-def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | None = None) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | None = None,
+                          boilerplate_share: float = BOILERPLATE_SHARE, boilerplate_documents: int = BOILERPLATE_DOCUMENTS) -> DataFrame:
     """Remove each line that is within ``max_edits`` edits of an earlier line of the corpus.
 
     By default the edits grow with the length of the shorter line: one per 25
     characters, at least one and at most 8. Earlier means a smaller doc_id, or a
     smaller line number in the same document. Lines of fewer than ``min_chars``
     characters are removed only if they repeat exactly, have a letter or digit
-    and stand in a thousandth of the documents, and in 20 at least. Returns
+    and stand in ``boilerplate_share`` of the documents and in ``boilerplate_documents``
+    at least; a share of 0 makes that independent of the corpus's size. Returns
     the documents with all their columns, ``text`` without the removed lines, and
-    two more columns: removed_lines (their numbers from 0, sorted) and n_lines
-    (before removal). Null texts stay null and have no lines. Rows that repeat
+    removed_lines (their numbers from 0, sorted) and n_lines (before removal), which
+    replace columns of these names. Null texts stay null and have no lines. Rows that repeat
     both doc_id and text are one document and are treated alike. Null ids come first.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     row = F.xxhash64(F.col("doc_id").cast("long"), text)
     removed = cut_lineage(repeated_lines(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"), text.alias("text")), min_chars, max_edits))
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"), text.alias("text")), min_chars, max_edits,
+        boilerplate_share, boilerplate_documents))
     whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
     joined = documents.select(row.alias("row"), whole).join(removed, "row", "left")
     old = F.col("document.text").cast("string")
     lines = F.split(old, "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
     new = F.when(F.col("removed").isNull(), old).otherwise(F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n"))
-    columns = [new.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns]
+    columns = [new.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns
+               if c not in ("removed_lines", "n_lines")]
     return joined.select(*columns, F.sort_array(F.coalesce("removed", F.array().cast("array<int>"))).alias("removed_lines"),
                          F.when(old.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"))

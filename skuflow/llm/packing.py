@@ -45,7 +45,7 @@ class Encoder:
     white space is encoded whole, as such runs split by what comes next.
     """
 
-    SLOT_BITS, MOST_IDS = 21, 1 << 24
+    SLOT_BITS, MOST_IDS = 21, 1 << 22
 
     def __init__(self, ranks_file: str):
         import tiktoken

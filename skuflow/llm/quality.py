@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skuflow.llm.words import LOWER, NOT_SPACE, distinct, portions, texts, word_hashes
+from skuflow.llm.words import BLOCK_BYTES, LOWER, NOT_SPACE, distinct, portions, texts, word_hashes
 
 #: Documents sampled to learn from, labelled or not. The sample's features, not its texts, reach the driver.
 SAMPLE_DOCUMENTS = 60_000
@@ -33,12 +33,11 @@ N_FEATURES = N_CLASSES + 8
 def features(items: list[bytes]) -> np.ndarray:
     """One row per text: shares of character classes, word and line lengths, and how far words repeat."""
     out = np.zeros((len(items), N_FEATURES))
-    for first, last in portions(items):
+    for first, last in portions(items, BLOCK_BYTES):
         part = items[first:last]
         sizes = np.array([len(t) for t in part])
-        raw = np.frombuffer(b"".join(part), np.uint8)
-        counts = np.bincount(np.repeat(np.arange(len(part)) * N_CLASSES, sizes) + _CLASS[raw],
-                             minlength=len(part) * N_CLASSES).reshape(-1, N_CLASSES)
+        counts = np.array([sum(np.bincount(_CLASS[np.frombuffer(t, np.uint8, min(BLOCK_BYTES, len(t) - at), at)], minlength=N_CLASSES)
+                               for at in range(0, len(t), BLOCK_BYTES)) + np.zeros(N_CLASSES, np.int64) for t in part])
         hashes, starts = word_hashes(b"\n".join(part).translate(LOWER), NOT_SPACE)
         bounds = np.searchsorted(starts, np.cumsum([0, *(sizes + 1)]))
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
