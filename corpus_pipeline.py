@@ -40,9 +40,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest doc_id, or any if none has an id."""
-    keys = docs.select(row_key(docs).alias("doc_id"), "text")
-    groups = near_duplicates(keys).select(F.col("doc_id").alias("row"), "component_id")
-    ids = docs.select(row_key(docs).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    # Repeated rows count once, or the joins below would pair all copies.
+    rows = cut_lineage(docs.groupBy(row_key(docs).alias("row")).agg(
+        F.first(F.col("doc_id").cast("long")).alias("id"), F.first("text").alias("text")))
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", "id")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))["row"]
     kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("kept_row")).select("kept_row")
     return docs.join(kept, row_key(docs) == kept["kept_row"], "left_semi").dropDuplicates(["doc_id", "text"])
