@@ -225,29 +225,62 @@ def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarra
     return near
 
 
-def _alike(max_edits: int | None, few: int | None = None):
-    """Each line of a cell with the earlier ones whose lengths and letter counts allow few enough edits.
+def _few_alike(cells: DataFrame, max_edits: int | None) -> DataFrame:
+    """(a, b): each line of a cell with those of its first and its previous ``FEW`` lines that may be near it.
 
-    With ``few``, only so many of the first and of the previous lines are looked
-    at. Without, those cells follow that this left unfinished, for lines not yet ``done``.
+    Lines may be near if their lengths and letter counts allow few enough edits. All
+    cells of a batch are compared at once.
     """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [held, batch])
+            ends = np.flatnonzero(np.diff(table.column("cell").to_numpy())) + 1
+            last = int(ends[-1]) if len(ends) else 0  # the last cell may go on in the next batch
+            yield found(table.slice(0, last))
+            held = table.slice(last).combine_chunks().to_batches()[0]
+        if held is not None:
+            yield found(pa.Table.from_batches([held]))
+
+    def found(table: pa.Table) -> pa.RecordBatch:
+        cell, ids, chars = (table.column(c).to_numpy() for c in ("cell", "line_id", "chars"))
+        letters = np.frombuffer(b"".join(table.column("letters").to_pylist()), np.int8).reshape(-1, BUCKETS)
+        edits, here = allowed_edits(chars, max_edits), np.arange(len(cell))
+        first = np.maximum.accumulate(np.where(np.diff(cell, prepend=cell[:1]) != 0, here, 0))
+        pairs = [np.zeros((0, 2), np.int64)]
+        for k in range(FEW):
+            for other in (here - k - 1, np.where(here - first > FEW + k, first + k, -1)):
+                a = np.flatnonzero(other >= first)
+                b = other[a]
+                most = np.minimum(edits[a], edits[b])
+                fits = (np.abs(chars[a] - chars[b]) <= most) & (ids[a] != ids[b])
+                a, b, most = a[fits], b[fits], most[fits]
+                fits = np.abs((letters[a] - letters[b]).astype(np.int16)).sum(axis=1) <= 2 * most
+                pairs.append(np.stack((ids[a[fits]], ids[b[fits]]), axis=1))
+        both = np.concatenate(pairs)
+        both = both[np.lexsort(both.T)]
+        both = both[np.concatenate(([True], (both[1:] != both[:-1]).any(axis=1)))[:len(both)]]
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+
+    columns = ["cell", "line_id", "chars", "letters"]
+    return cells.repartition("cell").sortWithinPartitions("cell", "doc_order", "row", "line").select(*columns).mapInArrow(run, "a long, b long")
+
+
+def _all_alike(max_edits: int | None):
+    """Each line of a cell that is not yet ``done`` with all earlier ones that may be near it."""
+
     def compare(cell: pa.Table) -> pa.Table | None:
-        if few is None and cell.num_rows <= 2 * FEW + 1:
-            return None
         cell = cell.sort_by([(c, "ascending") for c in ("doc_order", "row", "line")])
         ids, chars = cell.column("line_id").to_numpy(), cell.column("chars").to_numpy()
         letters = np.frombuffer(b"".join(cell.column("letters").to_pylist()), np.int8).reshape(-1, BUCKETS)
         edits = allowed_edits(chars, max_edits)
-        wanted = range(1, len(ids)) if few else np.flatnonzero(~cell.column("done").to_numpy()).tolist()
         a, b = [], []
-        for i in wanted:
-            near = np.arange(i) if few is None or i <= 2 * few else np.r_[:few, i - few:i]
-            most = np.minimum(edits[near], edits[i])
-            fits = (np.abs(chars[near] - chars[i]) <= most) & (ids[near] != ids[i])
-            near, most = near[fits], most[fits]
+        for i in np.flatnonzero(~cell.column("done").to_numpy()).tolist():
+            most = np.minimum(edits[:i], edits[i])
+            near = np.flatnonzero((np.abs(chars[:i] - chars[i]) <= most) & (ids[:i] != ids[i]))
             if len(near):
-                near = near[np.abs((letters[near] - letters[i]).astype(np.int16)).sum(axis=1) <= 2 * most]
+                near = near[np.abs((letters[near] - letters[i]).astype(np.int16)).sum(axis=1) <= 2 * most[near]]
                 a += [ids[i]] * len(near)
                 b += ids[near].tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}) if a else None
@@ -293,13 +326,14 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | N
     # A line has about one key per eight characters.
     met = with_group_size(cut_lineage(shared_keys(documents, min_chars, max_edits, chars // 8 // KEYS_PER_TASK + 1)), "key", "line_id")
     order = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_order")
-    cells = cut_lineage(in_cells(met, "key", "line_id", CELL).drop("key").join(
+    cells = cut_lineage(in_cells(met.withColumn("large", F.col("members") > 2 * FEW + 1), "key", "line_id", CELL).drop("key").join(
         firsts.select("line_id", order, "row", "line", "chars", "letters"), "line_id"))
     # Most lines of a large group are close to one of a few others. Only the rest is compared with all of it.
-    pairs = cut_lineage(map_cells(cells, _alike(max_edits, FEW), "a long, b long").distinct())
+    pairs = cut_lineage(_few_alike(cells, max_edits).distinct())
     near = cut_lineage(confirmed(pairs, firsts, documents, max_edits))
-    left = cells.join(near.withColumn("found", F.lit(True)), "line_id", "left").withColumn("done", F.col("found").isNotNull()).drop("found")
-    more = cut_lineage(map_cells(left, _alike(max_edits), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"))
+    left = cells.filter("large").join(near.withColumn("found", F.lit(True)), "line_id", "left").withColumn(
+        "done", F.col("found").isNotNull()).drop("found")
+    more = cut_lineage(map_cells(left, _all_alike(max_edits), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         near = near.union(confirmed(more, firsts, documents, max_edits))
     near = near.withColumn("near", F.lit(True))
