@@ -13,6 +13,7 @@ from skuflow.functions.dates import order_date_is_valid
 from skuflow.operators.segmentation import abc_label
 from skuflow.plans import cleaning, streams
 from skuflow.sources.sinks import append_rows, read_csv, write_csv
+from skuflow.sources.versions import stored_table
 
 
 def sales_lines(spark, n, date="5-Jan-21", exported=1):
@@ -70,7 +71,7 @@ def test_a_failed_run_keeps_the_old_table(spark, scratch):
     assert cleaning.clean_sales(spark, f"{scratch}/good", f"{scratch}/sales").count() == 3
     with pytest.raises(Exception, match="unparseable"):
         cleaning.clean_sales(spark, f"{scratch}/bad", f"{scratch}/sales")
-    assert spark.read.parquet(f"{scratch}/sales").count() == 3
+    assert stored_table(spark, f"{scratch}/sales", "rows", schemas.SALES).count() == 3
 
 
 def test_copies_of_a_sales_line_merge(spark, scratch):
