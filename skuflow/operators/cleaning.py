@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.dates import parse_order_date
+from ..functions.dates import order_date_is_valid, parse_order_date
 from ..functions.parsing import normalize_column_name, parse_money, parse_number, rescale_quantity, stock_value
 
 #: Blank export headers: pandas names them ``Unnamed: N``, Spark's CSV reader ``_cN``.
@@ -92,3 +92,31 @@ def clean_sales(order_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         raise ValueError(f"sales export lacks columns {missing}")
     cols = [F.col(c) for c in keep] + [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SALES.fields]
     return df.select(cols)
+
+
+#: Largest difference between a line's revenue and its quantity times price.
+REVENUE_TOLERANCE = 0.01
+
+
+def with_faults(order_lines: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Sales export lines with ``reasons``: the names of their faulty columns, comma-joined, or empty text.
+
+    Faulty are an order date that is no date, a warehouse that ``warehouses`` doesn't
+    list, a quantity or revenue that is null or not finite, and a revenue that differs
+    from quantity times price. Null dates and prices, returns and repeated lines pass.
+    """
+    def finite(name: str) -> F.Column:
+        c = F.col(name)
+        return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+
+    known = warehouses.select(F.col("warehouse_code").alias("warehouse_id"), F.lit(True).alias("_known")).distinct()
+    difference = F.round(F.abs(F.col("revenue") - F.col("order_quantity") * F.col("unit_sale_price")), 4)
+    comparable = finite("order_quantity") & finite("unit_sale_price")
+    faults = {
+        "order_date": ~order_date_is_valid("order_date"),
+        "warehouse_id": F.col("_known").isNull(),
+        "order_quantity": ~finite("order_quantity"),
+        "revenue": ~finite("revenue") | (comparable & (difference > REVENUE_TOLERANCE)),
+    }
+    reasons = F.concat_ws(",", *[F.when(fault, F.lit(name)) for name, fault in faults.items()])
+    return order_lines.join(known, "warehouse_id", "left").select(*order_lines.columns, reasons.alias("reasons"))

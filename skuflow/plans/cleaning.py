@@ -17,7 +17,8 @@ from ..functions.parsing import parse_money, parse_number, rescale_quantity as r
 from ..operators import cleaning
 from ..session import run_path
 from ..sources import tables
-from ..sources.sinks import append_table, read_csv, replace_table, write_csv
+from ..sources.sinks import append_table, load_table, read_csv, replace_table, write_csv
+from ..sources.versions import TableLoad
 from .common import INVENTORY_CTE, SALES_CTE, inventory, sales, with_ctes
 
 
@@ -36,6 +37,19 @@ def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"), F.min("exported_at").alias("first_exported_at"))
 
 
+def quarantine_sales(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the faultless export lines into the sales table and the others, with reasons, into a quarantine table; return that.
+
+    Both tables of the store switch together, so each line is in exactly one of them.
+    """
+    load = TableLoad(spark, store or run_path(spark, "checked_sales"))
+    lines = cleaning.with_faults(tables.order_lines(spark, data_dir), tables.warehouse_sites(spark, data_dir))
+    load_table(load, "sales", cleaning.clean_sales(lines.where("reasons = ''").drop("reasons")), schemas.SALES)
+    faulty = load_table(load, "quarantine", lines.where("reasons <> ''"), schemas.QUARANTINED_LINES)
+    load.commit()
+    return faulty
+
+
 def clean_inventory(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the typed inventory table cleaned from the raw stock export; return it."""
     return replace_table(inventory(spark, data_dir), table or run_path(spark, "inventory"), schemas.INVENTORY)
@@ -134,6 +148,19 @@ stock_rows AS (
 #: The typed sales table.
 CLEAN_SALES_SQL = with_ctes(SALES_CTE, body="SELECT * FROM sales")
 
+#: Export lines with faulty columns.
+QUARANTINE_SALES_SQL = """
+WITH checked AS (
+    SELECT *, concat_ws(',',
+        CASE WHEN order_date IS NOT NULL AND try_strptime(order_date, '%d-%b-%y') IS NULL THEN 'order_date' END,
+        CASE WHEN warehouse_id IS NULL OR warehouse_id NOT IN (SELECT warehouse_code FROM warehouse_sites) THEN 'warehouse_id' END,
+        CASE WHEN order_quantity IS NULL OR NOT isfinite(order_quantity) THEN 'order_quantity' END,
+        CASE WHEN revenue IS NULL OR NOT isfinite(revenue)
+                  OR (isfinite(order_quantity) AND isfinite(unit_sale_price)
+                      AND round(abs(revenue - order_quantity * unit_sale_price), 4) > 0.01) THEN 'revenue' END) AS reasons
+    FROM order_lines)
+SELECT * FROM checked WHERE reasons <> ''"""
+
 #: The typed inventory table.
 CLEAN_INVENTORY_SQL = with_ctes(INVENTORY_CTE, body="SELECT * FROM inventory")
 

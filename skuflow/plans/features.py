@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import features as feat
-from ..operators import splits
+from ..operators import simple_forecasts, splits
 from ..session import cut_lineage, run_path
 from ..sources.sinks import append_table
 from .common import INVENTORY_CTE, SALES_CTE, inventory, sales, with_ctes
@@ -154,6 +154,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.one_hot_encode(rows)
 
 
+def choose_forecast_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best simple forecasting method of each series and its forecast of the next week, as a yardstick for the models."""
+    return simple_forecasts.choose_forecast_method(sales(spark, data_dir))
+
+
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of predicting each test row's quantity by its previous row's (lag_1), per grain."""
     parts = []

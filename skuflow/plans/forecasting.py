@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from .. import schemas
 from ..operators import features as feat
 from ..operators import models as M
-from ..operators import search, splits
+from ..operators import lead_time, search, splits
 from ..operators import segmentation as seg
 from ..session import cut_lineage, run_path
 from ..sources.sinks import append_load, write_csv
@@ -111,6 +111,23 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, year: int = 2024, mon
         *keys, M.PREDICTION, "last_quantity", F.coalesce("sold", F.lit(0.0)).alias("actual_quantity"))
 
 
+def forecast_lead_time(spark: SparkSession, data_dir: str, year: int = TARGET[0], month: int = TARGET[1], week: int = TARGET[2],
+                       weeks: int = 28) -> DataFrame:
+    """Forecasts of every stocked series for each week until the latest delivery, from the given week on.
+
+    One forest, trained on the sales before the first week's Monday, forecasts all
+    weeks. Each week builds on the forecasts before it.
+    """
+    rows = cut_lineage(lead_time.rows_before(sales(spark, data_dir), inventory(spark, data_dir), year, month, week))
+    train, score = (rows.where(F.col("split") == part) for part in ("train", "score"))
+    if train.isEmpty():
+        raise ValueError("no training rows before the first week")
+    settings = M.FOREST_WEEKLY
+    pipeline = M.fit_and_predict(train, score, feat.WEEKLY, settings, list(feat.SERIES))[1]
+    monday = feat.first_day(year, month, week)
+    return cut_lineage(lead_time.forecast_steps(score, pipeline, settings.min_rows_to_split, monday, weeks))
+
+
 def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much to order for every SKU stocked at a warehouse.
 

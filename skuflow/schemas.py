@@ -33,6 +33,9 @@ ORDER_LINES = _struct(
     ("exported_at", TimestampType()),
 )
 
+#: Sales export lines that can't be loaded, and the names of their faulty columns.
+QUARANTINED_LINES = StructType([*ORDER_LINES.fields, StructField("reasons", StringType(), True)])
+
 #: Raw stock export: every cell is spreadsheet text.
 STOCK_EXPORT = _struct(
     ("sku_id", StringType()),

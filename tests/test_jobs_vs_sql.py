@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import pytest
 
-from skuflow.plans import cleaning, features, loading, profile, segmentation, streams
+from skuflow.plans import cleaning, features, loading, profile, segmentation, stock, streams
 from skuflow.testing import compare, duckdb_rows
 
 JOBS = {
     cleaning: ["clean_sales", "clean_inventory", "drop_empty_rows", "drop_unnamed_columns", "parse_money_columns",
-               "rescale_quantity", "stock_value", "parse_order_date", "export_inventory_csv", "export_sales_csv", "append_sales_table"],
+               "rescale_quantity", "stock_value", "parse_order_date", "export_inventory_csv", "export_sales_csv", "append_sales_table",
+               "quarantine_sales"],
     segmentation: ["revenue_by_sku", "revenue_order", "revenue_with_inventory", "cumulative_revenue_share", "abc_classification",
                    "weekly_sku_sales", "sales_variability", "xyz_classification", "abc_xyz", "abc_xyz_matrix",
                    "segment_stock_value"],
@@ -23,6 +24,7 @@ JOBS = {
                "weekly_features", "monthly_features", "target_rows", "append_target_rows", "impute_zero_demand",
                "weekly_prediction_inputs", "monthly_prediction_inputs", "load_weekly_prediction_data",
                "period_split", "ordered_split", "contiguous_folds", "one_hot_encode", "naive_forecast_metrics"],
+    stock: ["slow_moving_stock", "ordered_together"],
     loading: ["incremental_sales_load"],
     streams: ["sales_stream_ingest"],
 }
