@@ -268,17 +268,26 @@ def _few_alike(cells: DataFrame, max_edits: int | None) -> DataFrame:
 
 
 def _all_alike(max_edits: int | None):
-    """Each line of a cell that is not yet ``done`` with all earlier ones that may be near it."""
+    """Each line of a cell that is not yet ``done`` with all earlier ones that may be near it.
+
+    Lines alike share many keys. Their ``homes`` are four of their crowded keys, each the
+    first by some order. Two lines that have a home in common are paired under that key alone.
+    """
 
     def compare(cell: pa.Table) -> pa.Table | None:
         cell = cell.sort_by([(c, "ascending") for c in ("doc_order", "row", "line")])
         ids, chars = cell.column("line_id").to_numpy(), cell.column("chars").to_numpy()
         letters = np.frombuffer(b"".join(cell.column("letters").to_pylist()), np.int8).reshape(-1, BUCKETS)
         edits = allowed_edits(chars, max_edits)
+        homes, key = np.array(cell.column("homes").to_pylist(), np.int64), cell.column("key")[0].as_py()
         a, b = [], []
         for i in np.flatnonzero(~cell.column("done").to_numpy()).tolist():
             most = np.minimum(edits[:i], edits[i])
             near = np.flatnonzero((np.abs(chars[:i] - chars[i]) <= most) & (ids[:i] != ids[i]))
+            here = np.ones(len(near), bool)
+            for k in range(homes.shape[1]):
+                here = np.where(homes[near, k] == homes[i, k], homes[i, k] == key, here)
+            near = near[here]
             if len(near):
                 near = near[np.abs((letters[near] - letters[i]).astype(np.int16)).sum(axis=1) <= 2 * most[near]]
                 a += [ids[i]] * len(near)
@@ -326,12 +335,15 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, max_edits: int | N
     # A line has about one key per eight characters.
     met = with_group_size(cut_lineage(shared_keys(documents, min_chars, max_edits, chars // 8 // KEYS_PER_TASK + 1)), "key", "line_id")
     order = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_order")
-    cells = cut_lineage(in_cells(met.withColumn("large", F.col("members") > 2 * FEW + 1), "key", "line_id", CELL).drop("key").join(
+    cells = cut_lineage(in_cells(met.withColumn("large", F.col("members") > 2 * FEW + 1), "key", "line_id", CELL).join(
         firsts.select("line_id", order, "row", "line", "chars", "letters"), "line_id"))
     # Most lines of a large group are close to one of a few others. Only the rest is compared with all of it.
     pairs = cut_lineage(_few_alike(cells, max_edits).distinct())
     near = cut_lineage(confirmed(pairs, firsts, documents, max_edits))
-    left = cells.filter("large").join(near.withColumn("found", F.lit(True)), "line_id", "left").withColumn(
+    crowded = cells.filter("large")
+    mixed = F.xxhash64("key")
+    homes = crowded.groupBy("line_id").agg(F.array(F.min("key"), F.max("key"), F.min_by("key", mixed), F.max_by("key", mixed)).alias("homes"))
+    left = crowded.join(homes, "line_id").join(near.withColumn("found", F.lit(True)), "line_id", "left").withColumn(
         "done", F.col("found").isNotNull()).drop("found")
     more = cut_lineage(map_cells(left, _all_alike(max_edits), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"))
     if not more.isEmpty():
