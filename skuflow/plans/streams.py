@@ -4,7 +4,8 @@ The export lands slice by slice: the oldest lines first, and the next ones only
 the stream has worked through all that landed before. So later exports never
 overtake earlier ones, however the export's own files are cut or dated. The
 stream stops after each slice and goes on from its checkpoint; after the last one
-it starts once more and must find nothing new. Each job returns its result table.
+it starts once more and must find nothing new. Each job returns its result table, which
+it keeps in ``base``, a new folder.
 """
 
 from __future__ import annotations
@@ -51,31 +52,31 @@ def replay(spark: SparkSession, data_dir: str, landing: str, start: Callable[[Da
     run()
 
 
-def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_stream_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The sales table the stream ingest writes: every line with its batch and export time."""
-    base = run_path(spark, "sales_stream")
+    base = base or run_path(spark, "sales_stream")
     replay(spark, data_dir, f"{base}/landing", lambda lines: jobs.start_sales_ingest(lines, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.schema(schemas.STREAM_SALES).parquet(f"{base}/table")
 
 
-def streaming_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_weekly_demand(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Weekly demand per series as kept current by the stream."""
-    base = run_path(spark, "weekly_demand_stream")
+    base = base or run_path(spark, "weekly_demand_stream")
     replay(spark, data_dir, f"{base}/landing", lambda lines: jobs.start_weekly_demand(lines, f"{base}/table", f"{base}/checkpoint"))
     return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select(
         "sku_id", "warehouse_id", "year", "month", "week", "order_quantity")
 
 
-def streaming_sku_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_sku_revenue(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Revenue per SKU as kept current by the stream."""
-    base = run_path(spark, "sku_revenue_stream")
+    base = base or run_path(spark, "sku_revenue_stream")
     replay(spark, data_dir, f"{base}/landing", lambda lines: jobs.start_sku_revenue(lines, f"{base}/table", f"{base}/checkpoint"))
     return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select("sku_id", "revenue_per_id")
 
 
-def streaming_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_abc_xyz(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The ABC/XYZ classes as recomputed by the stream after its last batch."""
-    base, stock = run_path(spark, "abc_xyz_stream"), inventory(spark, data_dir)
+    base, stock = base or run_path(spark, "abc_xyz_stream"), inventory(spark, data_dir)
     replay(spark, data_dir, f"{base}/landing", lambda lines: jobs.start_abc_xyz(
         lines, stock, f"{base}/table", f"{base}/state", f"{base}/checkpoint"))
     return jobs.read_latest(spark, f"{base}/table", f"{base}/checkpoint").select(
