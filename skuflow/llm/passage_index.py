@@ -80,6 +80,15 @@ def index_documents(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, INDEX)
 
 
+def store_index(index: DataFrame) -> DataFrame:
+    """Write the index to the shared folder and return a DataFrame reading it.
+
+    Each shard is a row group of its own. A task then holds one shard while it writes or
+    reads, not all shards of its part of the corpus.
+    """
+    return cut_lineage(index, **{"parquet.block.row.count.limit": 1})
+
+
 def _item_pieces(items: DataFrame, window: int) -> DataFrame:
     """(item_id, terms) in pieces of bounded length; each window of an item stands whole in one piece."""
 

@@ -14,14 +14,14 @@ from skuflow.llm import chat_format, license_scan, secret_scan
 from skuflow.llm.line_dedup import remove_repeated_lines
 from skuflow.llm.near_duplicates import near_duplicates
 from skuflow.llm.packing import pack_documents
-from skuflow.llm.passage_index import find_passages, index_documents
+from skuflow.llm.passage_index import find_passages, index_documents, store_index
 from skuflow.llm.phrase_graph import mine_phrases
 from skuflow.llm.quality import learn_quality, score_quality
 from skuflow.llm.source_mix import mixing_rates
 from skuflow.llm.text_search import search_texts
 from skuflow.llm.vector_search import nearest_vectors
 from skuflow.llm.whitening import fit_whitening, whiten
-from skuflow.session import cut_lineage, run_path, table_path
+from skuflow.session import run_path, table_path
 
 #: Share of tokens each language is to have in the mix.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
@@ -146,7 +146,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten or more words of a benchmark item, and of which items."""
-    index = cut_lineage(index_documents(read_table(spark, data_dir, "documents")))
+    index = store_index(index_documents(read_table(spark, data_dir, "documents")))
     found = find_passages(index, read_table(spark, data_dir, "benchmark"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),

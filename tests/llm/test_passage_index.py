@@ -6,10 +6,11 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from skuflow.llm import queries
-from skuflow.llm.passage_index import find_passages, index_documents
+from skuflow.llm.passage_index import SHARD_BYTES, find_passages, index_documents, store_index
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCS, ITEMS = "doc_id long, text string", "item_id string, text string"
@@ -94,3 +95,11 @@ def test_a_very_long_text(spark):
     items = [("p", "The planted passage of exactly ten words stands right here")]
     rows = find_passages(index_documents(spark.createDataFrame([(1, text)], DOCS)), spark.createDataFrame(items, ITEMS)).collect()
     assert [(r.n_words, hits(r), r["spans"][0].start) for r in rows] == [(1_200_010, 10, 1_200_000)]
+
+
+def test_a_stored_index_is_written_and_read_one_shard_at_a_time(spark):
+    documents = spark.range(3, numPartitions=1).selectExpr("id AS doc_id", f"repeat('word ', {SHARD_BYTES // 5 + 1}) AS text")
+    index = store_index(index_documents(documents))
+    (path,) = index.inputFiles()
+    stored = pq.ParquetFile(path.removeprefix("file:").replace("///", "/")).metadata
+    assert [stored.row_group(k).num_rows for k in range(stored.num_row_groups)] == [1, 1, 1]
