@@ -43,6 +43,21 @@ def test_tree_equals_exhaustive_search(depth, min_rows, min_gain):
     assert np.allclose(tree.value[leaf], _exhaustive(rows.bins, rows.y, depth, min_rows, min_gain))
 
 
+@pytest.mark.parametrize("nodes", [2, 4096])
+def test_joint_codes_give_the_sums_of_each_bin(nodes):
+    """Five features are added up in fewer passes, and every bin of every node keeps its own count and label sum."""
+    random, widths = np.random.default_rng(4), [7, 2, 30, 2, 5]
+    bins = np.stack([random.integers(0, w, 500) for w in widths]).astype(np.uint8)
+    node, y, weight = random.integers(0, 2, 500), random.random(500), random.integers(0, 4, 500)
+    joint = T.JointBins(bins, widths, nodes)
+    assert len(joint.codes) < len(widths)
+    found = joint.empty(2)
+    joint.add(found, np.arange(500), node, weight + 1j * weight * y)
+    for sums, amounts in zip(joint.by_bin(found), (weight, weight * y)):
+        assert np.allclose(sums, np.concatenate([[[amounts[(node == n) & (b == k)].sum() for k in range(w)] for n in (0, 1)]
+                                                 for b, w in zip(bins, widths)], axis=1))
+
+
 def test_repeated_rows_count_by_their_weight():
     rows, twice = _rows(), np.repeat(np.arange(60), 2)
     repeated = T.BinnedRows(rows.bins[:, twice], rows.y[twice], rows.fold[twice])
