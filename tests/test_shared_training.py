@@ -58,6 +58,14 @@ def test_joint_codes_give_the_sums_of_each_bin(nodes):
                                                  for b, w in zip(bins, widths)], axis=1))
 
 
+def test_below_the_root_only_smaller_children_are_added_up(monkeypatch):
+    added, add = [], T.JointBins.add
+    monkeypatch.setattr(T.JointBins, "add", lambda self, found, rows, *rest: (added.append(len(rows)), add(self, found, rows, *rest)))
+    rows = _rows(900)
+    T.grow(rows, rows.y, np.ones(900), 3)
+    assert added[0] == 900 and 0 < max(added[1:]) <= 450
+
+
 def test_repeated_rows_count_by_their_weight():
     rows, twice = _rows(), np.repeat(np.arange(60), 2)
     repeated = T.BinnedRows(rows.bins[:, twice], rows.y[twice], rows.fold[twice])
