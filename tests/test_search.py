@@ -93,3 +93,12 @@ def test_boosting_random_search_draws_distinct_settings(spark, vectors, shared_r
     assert all(r.rounds in grid["rounds"] and r.max_depth in grid["max_depth"] for r in out)
     assert sum(r.is_best for r in out) == 1
     assert S.sample_settings(grid, S.BOOSTING_KEYS, 6) == S.sample_settings(grid, S.BOOSTING_KEYS, 6)
+
+
+def test_large_forest_searches_leave_mllibs_fits(spark, vectors, monkeypatch):
+    """Beyond the shared rows, forests grow level by level; MLlib would pass over the rows many times per level."""
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("fitted by MLlib"))
+    grid = {"num_trees": [3], "max_depth": [3], "min_rows_to_split": [6], "min_rows_per_leaf": [2]}
+    row = S.forest_grid_search(spark, vectors, grid, shared_rows=0).first()
+    labels = [r.order_quantity for r in vectors.select("order_quantity").collect()]
+    assert 0 < row.mean_mse < np.var(labels)
