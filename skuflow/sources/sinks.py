@@ -116,6 +116,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+#: Rows of one CSV file. Values may hold line breaks, so that one task reads a file whole.
+ROWS_PER_FILE = 500_000
+
 
 #: What the reader gives for quoted empty text, to tell it from null; no export holds a NUL character.
 _EMPTY = "\0empty"
@@ -129,7 +132,7 @@ def write_csv(df: DataFrame, path: str) -> str:
     """
     load = TableLoad(df.sparkSession, path)
     folder = load.new_folder("files")
-    df.write.options(**CSV_OPTIONS).csv(folder)
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder)
     load.commit()
     return folder
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skuflow import schemas
 from skuflow.operators.cleaning import clean_sales
-from skuflow.sources import batches
+from skuflow.sources import batches, sinks
 from skuflow.sources.batches import BatchLoadError, load_batches, read_batch_table
 from skuflow.sources.csv_files import read_csv_records
 from skuflow.sources.objects import object_manifest, object_store_scan
@@ -242,3 +242,13 @@ def test_csv_file_that_is_missing_or_ragged_fails(spark, scratch):
 def test_prefix_path_forms(prefix, path):
     from skuflow.sources.objects import _prefix_path
     assert _prefix_path(prefix) == path
+
+
+def test_csv_exports_are_cut_into_files(spark, tmp_path, monkeypatch):
+    """A task reads a file whole, so that no file may grow with the table."""
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 95, numPartitions=1).select(F.concat(F.lit("line\n"), "id").alias("text"))
+    path = str(tmp_path / "rows")
+    folder = write_csv(rows, path)
+    assert len([name for name in os.listdir(folder.removeprefix("file:")) if name.endswith(".csv")]) == 10
+    assert sorted(read_csv(spark, path).collect()) == sorted(rows.collect())
