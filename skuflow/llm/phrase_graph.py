@@ -34,7 +34,9 @@ IN_WORD = np.array([not ENDS_PIECE[b] and b not in b" \t" for b in range(256)])
 _WORD = re.compile(rb"[^ \t.,;:!?\n\v\f\r]+")
 
 #: Bytes of text whose sequences a task counts at a time, and bits of the bitmap of frequent words and pairs.
-PORTION, FILTER_BITS = 1 << 23, 1 << 26
+PORTION, FILTER_BITS = 1 << 22, 1 << 26
+#: Counted rows that a task hands over at a time.
+ROWS = 1 << 16
 #: Parts in which each language's phrases are ranked first, so that few are left to rank together.
 RANKING_PARTS = 64
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -70,6 +72,13 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
             yield Portion(items[a:b], languages[a:b])
 
 
+def _in_slices(columns: list, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns as batches of ``ROWS`` rows at most, as Spark holds each batch whole."""
+    rows = pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
+    for start in range(0, rows.num_rows, ROWS):
+        yield rows.slice(start, ROWS)
+
+
 def _bitmap(keys: DataFrame, bits: int) -> Broadcast:
     """A bitmap of the hashes in ``key``, of fixed size."""
     place = F.col("key").bitwiseAND(F.lit(bits - 1))
@@ -91,7 +100,7 @@ def _frequent_keys(documents: DataFrame, min_count: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _portions(batches):
             keys, counts = np.unique(np.concatenate((own.words, own.pairs()[own.goes_on])), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            yield from _in_slices([keys.view(np.int64), counts], ["key", "n"])
 
     return documents.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key")
 
@@ -120,7 +129,7 @@ def _edges(documents: DataFrame, frequent: Broadcast, longest: int) -> DataFrame
             salts, none = own.salts.view(np.int64), np.zeros(len(own.salts), np.int64)
             totals = [salts, *[none] * longest, none.astype(np.int32), np.bincount(own.language, minlength=len(none))]
             for part in (totals, [salts[own.language[first]], *columns, size[first], counts]):
-                yield pa.RecordBatch.from_arrays([*map(pa.array, part)], ["lang", *names, "size", "n"])
+                yield from _in_slices(part, ["lang", *names, "size", "n"])
 
     return documents.mapInArrow(run, "lang long, " + ", ".join(f"{name} long" for name in names) + ", size int, n long")
 

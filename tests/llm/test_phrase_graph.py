@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from skuflow.llm import queries
+from skuflow.llm import phrase_graph, queries
 from skuflow.llm.phrase_graph import mine_phrases
 
 DOCS = "text string, lang string"
@@ -66,3 +67,10 @@ def test_empty_tables_and_a_very_long_text(spark):
     text = "so it goes. " * 300_000
     rows = mine_phrases(spark.createDataFrame([(text, "en")], DOCS)).collect()
     assert [tuple(r) for r in rows] == [("en", 1, "so it goes", 300_000, 300_000, 300_000, 900_000, 3000)]
+
+
+def test_counts_are_handed_over_in_small_batches():
+    keys = np.arange(200_000)
+    batches = list(phrase_graph._in_slices([keys, keys + 1], ["key", "n"]))
+    assert max(b.num_rows for b in batches) <= 1 << 16
+    assert np.concatenate([b.column("n").to_numpy() for b in batches]).tolist() == (keys + 1).tolist()
