@@ -27,6 +27,8 @@ END_OF_TEXT = "<|endoftext|>"
 
 #: Pieces that one task packs. More make the sequences fuller by less than one in a thousand.
 PIECES_PER_TASK = 200_000
+#: Pieces whose ids a task turns into arrays at a time.
+PIECES_AT_ONCE = 1000
 
 
 #: White space in the split pattern, as UTF-8.
@@ -146,10 +148,11 @@ def encoder(ranks_file: str) -> Encoder:
 def token_pieces(documents: DataFrame, ranks_file: str, capacity: int, end_id: int) -> DataFrame:
     """(key, doc_id, piece, start, length, ids): each document's ids and ``end_id``, cut only if too long.
 
-    Keys differ between all pieces of a run, but not between runs.
+    Keys differ between all pieces of a run, but not between runs. The ids are
+    little-endian numbers of two bytes each, or of four if one of them needs more.
     """
     kind = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                      ("length", pa.int64()), ("ids", pa.list_(pa.int32()))])
+                      ("length", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_file).encode
@@ -165,12 +168,33 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int, end_id: i
                     rows += [(key + len(rows) + k, doc_id, k, a, b - a) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 key += len(rows)
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), kind.types)]
-                ends = np.cumsum([0, *(r[-1] for r in rows)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(held)))], schema=kind)
+                values = np.concatenate(held)
+                values = values.astype("<u2" if values.max() < 1 << 16 else "<u4")
+                ends = np.cumsum([0, *(r[-1] for r in rows)]) * values.itemsize
+                data = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+                yield pa.RecordBatch.from_arrays([*columns, data], schema=kind)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "key long, doc_id long, piece int, start long, length long, ids array<int>")
+        run, "key long, doc_id long, piece int, start long, length long, ids binary")
+
+
+def with_listed_ids(pieces: DataFrame) -> DataFrame:
+    """Turn the ids of ``token_pieces`` into arrays."""
+    place = pieces.columns.index("ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PIECES_AT_ONCE):
+                part = batch.slice(start, PIECES_AT_ONCE)
+                lengths = part.column("length").to_numpy()
+                ids = [np.frombuffer(held, f"<u{len(held) // n}") for held, n in zip(part.column("ids").to_pylist(), lengths.tolist())]
+                ends = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
+                columns = part.columns
+                columns[place] = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, part.schema.names)
+
+    kinds = [f"{name} {'array<int>' if name == 'ids' else kind}" for name, kind in pieces.dtypes]
+    return pieces.mapInArrow(run, ", ".join(kinds))
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -245,4 +269,4 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 2048,
     # Only lengths are held in memory to place the pieces; their ids are joined to the places.
     places = pieces.select("key", "doc_id", "piece", "length").repartition(tasks, "doc_id", "piece").mapInArrow(
         run, "key long, sequence_id long, offset long")
-    return pieces.join(places, "key").drop("key")
+    return with_listed_ids(pieces.join(places, "key").drop("key"))
