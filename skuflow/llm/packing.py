@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuflow.llm.words import portions, texts, word_hashes
+from skuflow.llm.words import slices, word_hashes
 from skuflow.session import cut_lineage
 
 #: How the vocabulary's text is split before byte pairs merge.
@@ -29,6 +29,8 @@ END_OF_TEXT = "<|endoftext|>"
 PIECES_PER_TASK = 200_000
 #: Pieces whose ids a task turns into arrays at a time.
 PIECES_AT_ONCE = 1000
+#: Bytes of text that a task encodes at a time.
+PORTION = 1 << 19
 
 
 #: White space in the split pattern, as UTF-8.
@@ -158,10 +160,9 @@ def token_pieces(documents: DataFrame, ranks_file: str, capacity: int, end_id: i
         encode = encoder(ranks_file).encode
         key = TaskContext.get().partitionId() << 40
         for batch in batches:
-            doc_ids, items = batch.column(0).to_pylist(), texts(batch.column(1))
-            for first, last in portions(items):
+            for part, items in slices(batch, 1, PORTION):
                 rows, held = [], []
-                for doc_id, ids in zip(doc_ids[first:last], encode(items[first:last])):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encode(items)):
                     held += [ids.astype(np.int32), np.array([end_id], np.int32)]
                     n = len(ids) + 1
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Lower-cases A-Z and nothing else.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -45,6 +46,16 @@ def portions(items: list[bytes], size: int = 4 * BLOCK_BYTES) -> Iterator[tuple[
         yield start, len(items)
 
 
+def slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of a batch whose texts hold about ``size`` bytes each, and these texts, so that few are copied at a time."""
+    held = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            part = batch.slice(start, end - start)
+            yield part, texts(part.column(column))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, so that any of their bits can be used alone."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
