@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skuflow.llm.words import LOWER, mix, portions, texts, word_hashes
+from skuflow.llm.words import LOWER, mix, slices, word_hashes
 from skuflow.session import cut_lineage
 
 #: Bytes that end a piece of text, and those of words.
@@ -34,7 +34,7 @@ IN_WORD = np.array([not ENDS_PIECE[b] and b not in b" \t" for b in range(256)])
 _WORD = re.compile(rb"[^ \t.,;:!?\n\v\f\r]+")
 
 #: Bytes of text whose sequences a task counts at a time, and bits of the bitmap of frequent words and pairs.
-PORTION, FILTER_BITS = 1 << 22, 1 << 26
+PORTION, FILTER_BITS = 1 << 21, 1 << 26
 #: Counted rows that a task hands over at a time.
 ROWS = 1 << 16
 #: Parts in which each language's phrases are ranked first, so that few are left to rank together.
@@ -67,9 +67,8 @@ class Portion:
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
     for batch in batches:
-        items, languages = texts(batch.column(0)), batch.column(1).to_pylist()
-        for a, b in portions(items, PORTION):
-            yield Portion(items[a:b], languages[a:b])
+        for part, items in slices(batch, 0, PORTION):
+            yield Portion(items, part.column(1).to_pylist())
 
 
 def _in_slices(columns: list, names: list[str]) -> Iterator[pa.RecordBatch]:
